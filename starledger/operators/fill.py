@@ -15,17 +15,29 @@ from starledger.operators.quantiles import discrete_percentiles
 
 def _attach(df: DataFrame, stats: DataFrame, group_cols: list[str], value_col: str,
             stat_col: str, flag_col: str) -> DataFrame:
-    s = stats.alias("_s")
+    out = join_group_stats(df, stats.select(*group_cols, stat_col), group_cols)
+    filled: Column = F.coalesce(F.col(value_col), F.col(stat_col))
+    return out.select(
+        *[filled.alias(c) if c == value_col else F.col(c) for c in df.columns],
+        (F.col(value_col).isNull() & F.col(stat_col).isNotNull()).alias(flag_col),
+    )
+
+
+def join_group_stats(df: DataFrame, stats: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Left-join per-group statistics to ``df`` (null group values match each other).
+
+    The statistics' group columns are renamed first, since both sides derive from
+    the same input and would otherwise be ambiguous.
+    """
+    renamed = stats.select(
+        *[F.col(c).alias(f"_g_{c}") for c in group_cols],
+        *[F.col(c) for c in stats.columns if c not in group_cols],
+    )
     cond = None
     for c in group_cols:
-        term = df[c].eqNullSafe(s[c])
+        term = F.col(c).eqNullSafe(F.col(f"_g_{c}"))
         cond = term if cond is None else cond & term
-    out = df.join(s, cond, "left")
-    filled: Column = F.coalesce(df[value_col], s[stat_col])
-    return out.select(
-        *[filled.alias(c) if c == value_col else df[c] for c in df.columns],
-        (df[value_col].isNull() & s[stat_col].isNotNull()).alias(flag_col),
-    )
+    return df.join(renamed, cond, "left").drop(*[f"_g_{c}" for c in group_cols])
 
 
 def fill_with_median(df: DataFrame, group_cols: list[str], value_col: str,

@@ -11,6 +11,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starledger.operators.fill import join_group_stats
 from starledger.operators.quantiles import approx_percentiles, discrete_percentiles
 
 
@@ -33,12 +34,7 @@ def iqr_limits(df: DataFrame, group_cols: list[str], value_col: str, k: float =
 
 
 def _with_limits(df: DataFrame, limits: DataFrame, group_cols: list[str]) -> DataFrame:
-    lim = limits.select(*group_cols, "Lower_Limit", "Upper_Limit").alias("_l")
-    cond = None
-    for c in group_cols:
-        term = df[c].eqNullSafe(lim[c])
-        cond = term if cond is None else cond & term
-    return df.join(lim, cond, "left").select(df["*"], lim["Lower_Limit"], lim["Upper_Limit"])
+    return join_group_stats(df, limits.select(*group_cols, "Lower_Limit", "Upper_Limit"), group_cols)
 
 
 def drop_outliers(df: DataFrame, group_cols: list[str], value_col: str,

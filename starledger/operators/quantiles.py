@@ -32,13 +32,15 @@ def discrete_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     )
     ranked = running_total(weighted, [*group_cols, value_col], "_w", "_cum")
     ranked = ranked.withColumn("_before", F.col("_cum") - F.col("_w"))
-    bounds = ranked.groupBy(*group_cols).agg(
+    bounds = ranked.groupBy(*[F.col(c).alias(f"_b_{c}") for c in group_cols]).agg(
         F.min("_before").alias("_start"), F.sum("_w").alias("_n")
     )
-    cond = [ranked[c].eqNullSafe(bounds[c]) for c in group_cols]
+    cond = None
+    for c in group_cols:
+        term = F.col(c).eqNullSafe(F.col(f"_b_{c}"))
+        cond = term if cond is None else cond & term
     joined = ranked.join(bounds, cond, "inner").select(
-        *[ranked[c] for c in group_cols], ranked[value_col],
-        (ranked["_cum"] - bounds["_start"]).alias("_rank"), bounds["_n"],
+        *group_cols, value_col, (F.col("_cum") - F.col("_start")).alias("_rank"), "_n",
     )
     aggs = []
     for name, p in probs.items():
