@@ -1,0 +1,22 @@
+"""Keeping enough parallel tasks for row-multiplying steps.
+
+A small input stored as a few Parquet row groups is read by as many tasks as it has
+row groups. When a step multiplies rows (such as the fact build's partial-key
+joins), that can leave most cores idle. ``spread`` redistributes such an input over
+the cluster's default parallelism; inputs that already have enough partitions (the
+normal case for large tables) are returned unchanged, so no shuffle is added there.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least ``min_partitions`` (default: default parallelism) partitions."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    # Hash of every column: deterministic on task retries without the sort a
+    # round-robin redistribution needs.
+    return df.repartition(target, *[df[c] for c in df.columns])

@@ -16,6 +16,7 @@ columns with the three keys. Two join modes exist:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from starledger.functions import calendar as cal
 from starledger.operators.keys import KeyedTable, assign_dense_keys
 from starledger.operators.lookup import lookup_key
+from starledger.operators.partitioning import spread
 
 CUSTOMER_ATTRS = ["Customer_Name", "Segment"]
 PRODUCT_ATTRS = ["Product_Name", "Category", "Sub_Category"]
@@ -109,7 +111,11 @@ class Dimensions:
 
 
 def build_dimensions(clean: DataFrame) -> Dimensions:
-    return Dimensions(dim_customer(clean), dim_product(clean), dim_location(clean))
+    """The three keyed dimensions; their numbering jobs are submitted concurrently so the
+    small jobs of one dimension overlap with the others' instead of queueing."""
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        futures = [pool.submit(f, clean) for f in (dim_customer, dim_product, dim_location)]
+        return Dimensions(*[f.result() for f in futures])
 
 
 def fact_orders(clean: DataFrame, dims: Dimensions, join_keys: str = "reference") -> DataFrame:
@@ -124,7 +130,7 @@ def fact_orders(clean: DataFrame, dims: Dimensions, join_keys: str = "reference"
     else:
         raise ValueError(f"join_keys must be 'reference' or 'full', not {join_keys!r}")
     salt = ["Row_ID", "Order_Date", "Sales", "Profit"]
-    f = lookup_key(clean, dims.customer, on_c, "Customer_Key", null_safe, salt)
+    f = lookup_key(spread(clean), dims.customer, on_c, "Customer_Key", null_safe, salt)
     f = lookup_key(f, dims.product, on_p, "Product_Key", null_safe, salt)
     f = lookup_key(f, dims.location, on_l, "Location_Key", null_safe, salt)
     return f.select(*FACT_COLUMNS)
