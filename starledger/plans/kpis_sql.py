@@ -218,3 +218,16 @@ _MERGED = (
 )
 
 KPI_SUMMARY_AFTER_CHANGES_SQL = star_cte(_MERGED) + _kpi_summary("fact_orders")
+
+# Final state of the streaming running totals: the totals of the whole cleaned table.
+STREAM_SALES_TOTALS_SQL = STAR_CTE + (
+    "SELECT CAST(count(*) AS BIGINT) AS Lines, "
+    f"{money('sum(Sales)')} AS Total_Sales, {money('sum(Net_Revenue)')} AS Total_Net_Revenue, "
+    f"{money('sum(Profit)')} AS Total_Profit, CAST(sum(Quantity) AS BIGINT) AS Units_Sold FROM clean"
+)
+
+# Final state of the streaming monthly table.
+STREAM_SALES_BY_MONTH_SQL = STAR_CTE + (
+    f"SELECT Order_YearMonth, {money('sum(Sales)')} AS Total_Sales, {money('sum(Profit)')} AS Total_Profit, "
+    "CAST(sum(Quantity) AS BIGINT) AS Total_Units, CAST(count(*) AS BIGINT) AS Lines FROM clean GROUP BY ALL"
+)
