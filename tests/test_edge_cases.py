@@ -4,6 +4,7 @@ All names, places and amounts below are made up for the tests.
 """
 
 import datetime as dt
+import os
 from decimal import Decimal as D
 
 import pytest
@@ -231,3 +232,33 @@ def test_schema_validation(spark):
         require_source_schema(good.drop("Sales"))
     with pytest.raises(SchemaError):
         require_source_schema(good.withColumn("Quantity", F.col("Quantity").cast("bigint")))
+
+
+def test_headers_and_csv_round_trip(spark, scratch):
+    from starledger.sources.ingest import normalize_header, read_sales_file, write_sales_csv
+
+    assert [normalize_header(h) for h in ("Row ID", "Order Date", "Sub-Category", " Ship Mode ")] == [
+        "Row_ID", "Order_Date", "Sub_Category", "Ship_Mode"]
+    rows = [tuple(r) for r in EDGE]
+    odd = list(rows[1])
+    odd[0], odd[12] = 11, 'Desk, 48" wide'  # made-up product name with a comma and a quote
+    rows.append(tuple(odd))
+    src = spark.createDataFrame(rows, SOURCE_SCHEMA)
+    path = os.path.join(scratch, "export_csv")
+    write_sales_csv(src, path)
+    back = read_sales_file(spark, path)
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == sorted(
+        map(tuple, src.collect()), key=lambda r: r[0])
+
+
+def test_other_date_format(spark):
+    from starledger.sources.ingest import format_columns
+
+    cols = [f.name.replace("_", " ") if f.name != "Sub_Category" else "Sub-Category" for f in SOURCE_SCHEMA.fields]
+    row = ["1", "2012-02-29", "2012-02-31", "a", "b", "c", "d", "e", "f", "g", "h", "i", "j",
+           "n/a", "2.0", "0.1", "-3.5"]
+    typed = format_columns(spark.createDataFrame([row], ", ".join(f"`{c}` string" for c in cols)), "yyyy-MM-dd")
+    r = typed.first()
+    assert typed.columns == [f.name for f in SOURCE_SCHEMA.fields]
+    assert (r["Order_Date"], r["Ship_Date"], r["Sales"], r["Quantity"], r["Profit"]) == (
+        d(2012, 2, 29), None, None, 2, D("-3.5"))
