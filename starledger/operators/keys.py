@@ -22,11 +22,23 @@ _RECORD_BITS = 33  # monotonically_increasing_id keeps the record index in the l
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A numbered table with its exact row count and an upper bound of its data size."""
+    """A numbered table with its exact row count and its data size (None when unknown)."""
 
     df: DataFrame
-    rows: int
-    data_bytes: int
+    rows: int | None
+    data_bytes: int | None
+
+    def measured_bytes(self) -> int:
+        """The data size, measured with one aggregation over the table when unknown."""
+        if self.data_bytes is not None:
+            return self.data_bytes
+        return measure_bytes(self.df)
+
+
+def measure_bytes(df: DataFrame) -> int:
+    """Approximate data size of ``df`` (string bytes plus 8 per other field), by aggregation."""
+    total = df.agg(F.sum(_row_bytes(df))).first()[0]
+    return int(total or 0)
 
 
 def _row_bytes(df: DataFrame) -> Column:

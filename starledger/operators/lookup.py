@@ -54,24 +54,33 @@ def lookup_key(facts: DataFrame, dim: KeyedTable, on: list[str], key: str,
     """
     spark = facts.sparkSession
     right = dim.df.select(*on, key)
-    if dim.data_bytes * _HASH_OVERHEAD <= broadcast_limit(spark):
+    if dim.measured_bytes() * _HASH_OVERHEAD <= broadcast_limit(spark):
         r = F.broadcast(right).alias("_d")
         cond = _match(facts, r, on, null_safe)
         return facts.join(r, cond, "left").select(facts["*"], r[key])
     return _salted_lookup(facts, right, on, key, null_safe, salt_key or facts.columns)
 
 
-def _salted_lookup(facts: DataFrame, right: DataFrame, on: list[str], key: str,
-                   null_safe: bool, salt_cols: list[str]) -> DataFrame:
+def hot_keys(facts: DataFrame, on: list[str]) -> DataFrame:
+    """Key values holding more than half a partition's share of a 1% sample, as a fixed table.
+
+    At most ``2 * shuffle partitions`` values can pass the threshold, so the list is
+    collected once and turned into a literal table: both join sides then see the
+    same list even if the sample were recomputed after a lost executor.
+    """
     spark = facts.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # A key holding more than half a partition's share of the sample is hot. The
-    # filter bounds the hot list to at most 2 * parts rows, so it can be broadcast.
     sample = facts.select(*on).sample(fraction=HOT_SAMPLE_FRACTION, seed=17)
-    sampled = sample.groupBy(*on).count()
-    total = sample.count()
-    threshold = max(1, total // (2 * parts))
-    hot = sampled.where(F.col("count") >= threshold).select(*on, F.lit(True).alias("_hot"))
+    threshold = max(1, sample.count() // (2 * parts))
+    hot = sample.groupBy(*on).count().where(F.col("count") >= threshold).collect()
+    rows = [tuple(r[c] for c in on) + (True,) for r in hot]
+    schema = facts.select(*on).schema.add("_hot", "boolean", False)
+    return spark.createDataFrame(rows, schema)
+
+
+def _salted_lookup(facts: DataFrame, right: DataFrame, on: list[str], key: str,
+                   null_safe: bool, salt_cols: list[str]) -> DataFrame:
+    hot = hot_keys(facts, on)
     hot_b = F.broadcast(hot).alias("_h")
 
     f = facts.join(hot_b, _match(facts, hot_b, on, null_safe), "left").select(

@@ -110,13 +110,17 @@ _OUTER_WHITESPACE = r"(?U)^\s|\s$"
 def whitespace_anomalies(raw: DataFrame) -> DataFrame:
     """Text cells that still start or end with white space after the space-only trim."""
     cells = F.array(*[
-        F.struct(F.lit(c).alias("Column_Name"), F.col(c).alias("Raw_Value")) for c in cl.TEXT_COLUMNS
+        F.struct(
+            F.lit(c).alias("Column_Name"),
+            F.col(c).alias("Raw_Value"),
+            F.coalesce(F.trim(F.col(c)).rlike(_OUTER_WHITESPACE), F.lit(False)).alias("bad"),
+        )
+        for c in cl.TEXT_COLUMNS
     ])
-    exploded = raw.select(F.col("Row_ID").cast("bigint").alias("Row_ID"), F.explode(cells).alias("c"))
-    v = F.col("c.Raw_Value")
-    return exploded.where(v.isNotNull() & F.trim(v).rlike(_OUTER_WHITESPACE)).select(
-        "Row_ID", "c.Column_Name", "c.Raw_Value"
-    )
+    # Only anomalous cells are turned into rows; clean rows produce nothing.
+    return raw.select(
+        F.col("Row_ID").cast("bigint").alias("Row_ID"), F.explode(F.filter(cells, lambda x: x["bad"])).alias("c")
+    ).select("Row_ID", "c.Column_Name", "c.Raw_Value")
 
 
 def case_variant_names(clean: DataFrame) -> DataFrame:

@@ -98,3 +98,13 @@ def test_exact_percentiles_across_partitions(spark):
 
     want = {g: tuple(disc(v, p) for p in (0.25, 0.5, 0.9, 1.0)) for g, v in groups.items()}
     assert got == want
+
+
+def test_hot_account_is_detected(spark):
+    from starledger.operators.lookup import hot_keys
+
+    clean = clean_sales(jobs.lines(spark, _folder()))
+    hot = {r["Customer_Name"] for r in hot_keys(clean, ["Customer_Name", "Segment"]).collect()}
+    top = clean.groupBy("Customer_Name").count().orderBy(F.desc("count")).first()["Customer_Name"]
+    assert top in hot
+    assert len(hot) <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
