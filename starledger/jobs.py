@@ -42,7 +42,7 @@ def _clean(spark, folder):
     return clean_sales(lines(spark, folder))
 
 
-def _star(spark, folder, join_keys="reference"):
+def _star(spark, folder, join_keys="partial"):
     return build_star(spark, _clean(spark, folder), join_keys)
 
 
@@ -74,7 +74,7 @@ def calendar(spark: SparkSession, folder: str | None = None) -> DataFrame:
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     clean = _clean(spark, folder)
-    return _fact_orders(clean, build_dimensions(clean), "reference")
+    return _fact_orders(clean, build_dimensions(clean), "partial")
 
 
 def fact_orders_full_keys(spark: SparkSession, folder: str) -> DataFrame:

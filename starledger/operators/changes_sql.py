@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for merging the change feed, used by tests."""
+"""Check SQL (DuckDB) for merging the change feed, used by tests."""
 
 APPLY_LINE_CHANGES_SQL = (
     "SELECT * EXCLUDE (Loaded_At) FROM retail_lines WHERE Row_ID NOT IN (SELECT Row_ID FROM line_changes) "

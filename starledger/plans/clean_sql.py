@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the cleaning step, used by tests as an independent check."""
+"""Check SQL (DuckDB) for the cleaning step, used by tests as an independent check."""
 
 from starledger.plans.sql_text import round_ratio
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the KPI reports, used by tests as an independent check."""
+"""Check SQL (DuckDB) for the KPI reports, used by tests as an independent check."""
 
 from starledger.plans.sql_text import growth, margin, money, round_ratio, trunc_mean
 from starledger.plans.star_sql import CALENDAR_CTE, STAR_CTE, star_cte

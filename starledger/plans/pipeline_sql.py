@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the whole refresh job, used by tests."""
+"""Check SQL (DuckDB) for the whole refresh job, used by tests."""
 
 from starledger.operators.changes_sql import APPLY_LINE_CHANGES_SQL
 from starledger.plans.star_sql import star_cte

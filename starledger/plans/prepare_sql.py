@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the preparation steps, used by tests."""
+"""Check SQL (DuckDB) for the preparation steps, used by tests."""
 
 _LIMITS = (
     "WITH g AS (SELECT Row_ID, trim(Sub_Category, ' ') AS Sub_Category, Sales FROM retail_lines), "

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the data-quality reports, used by tests."""
+"""Check SQL (DuckDB) for the data-quality reports, used by tests."""
 
 from starledger.plans.clean_sql import CLEANED_SELECT, REQUIRED
 from starledger.plans.sql_text import money, round_ratio

@@ -1,6 +1,6 @@
-"""Building blocks for the DuckDB reference SQL kept beside each job.
+"""Building blocks for the DuckDB check SQL kept beside each job.
 
-The reference SQL states what a job returns in plain SQL so tests can compare
+The check SQL states what a job returns in plain SQL so tests can compare
 the Spark result with an independent engine. DuckDB divides decimals in double
 precision, so ratios are rounded here in exact integer arithmetic instead.
 """

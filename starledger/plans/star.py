@@ -4,7 +4,7 @@ Dimensions hold each distinct attribute tuple of the cleaned lines with a dense
 surrogate key (see ``operators.keys``). The fact replaces the descriptive text
 columns with the three keys. Two join modes exist:
 
-* ``"reference"``: customers match on name and segment, products on name only and
+* ``"partial"``: customers match on name and segment, products on name only and
   locations on city and state only; nulls never match. A product name listed
   under several sub-categories (or a city/state pair under several regions)
   therefore repeats the line once per match - the established behaviour whose
@@ -31,8 +31,8 @@ CUSTOMER_ATTRS = ["Customer_Name", "Segment"]
 PRODUCT_ATTRS = ["Product_Name", "Category", "Sub_Category"]
 LOCATION_ATTRS = ["Country", "State", "City", "Region"]
 
-# Join attributes per dimension in the reference join mode.
-REFERENCE_JOIN = {
+# Join attributes per dimension in the partial-key join mode.
+PARTIAL_JOIN = {
     "customer": ["Customer_Name", "Segment"],
     "product": ["Product_Name"],
     "location": ["City", "State"],
@@ -118,17 +118,17 @@ def build_dimensions(clean: DataFrame) -> Dimensions:
         return Dimensions(*[f.result() for f in futures])
 
 
-def fact_orders(clean: DataFrame, dims: Dimensions, join_keys: str = "reference") -> DataFrame:
+def fact_orders(clean: DataFrame, dims: Dimensions, join_keys: str = "partial") -> DataFrame:
     """The 21-column fact: cleaned lines with customer, product and location keys."""
-    if join_keys == "reference":
-        on_c, on_p, on_l = (REFERENCE_JOIN["customer"], REFERENCE_JOIN["product"],
-                            REFERENCE_JOIN["location"])
+    if join_keys == "partial":
+        on_c, on_p, on_l = (PARTIAL_JOIN["customer"], PARTIAL_JOIN["product"],
+                            PARTIAL_JOIN["location"])
         null_safe = False
     elif join_keys == "full":
         on_c, on_p, on_l = CUSTOMER_ATTRS, PRODUCT_ATTRS, LOCATION_ATTRS
         null_safe = True
     else:
-        raise ValueError(f"join_keys must be 'reference' or 'full', not {join_keys!r}")
+        raise ValueError(f"join_keys must be 'partial' or 'full', not {join_keys!r}")
     salt = ["Row_ID", "Order_Date", "Sales", "Profit"]
     f = lookup_key(spread(clean), dims.customer, on_c, "Customer_Key", null_safe, salt)
     f = lookup_key(f, dims.product, on_p, "Product_Key", null_safe, salt)
@@ -158,7 +158,7 @@ class Star:
         return self.dims.location.df
 
 
-def build_star(spark: SparkSession, clean: DataFrame, join_keys: str = "reference",
+def build_star(spark: SparkSession, clean: DataFrame, join_keys: str = "partial",
                start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> Star:
     """Dimensions, calendar and fact over ``clean`` (lazy apart from key numbering)."""
     dims = build_dimensions(clean)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the dimensions and the fact, used by tests.
+"""Check SQL (DuckDB) for the dimensions and the fact, used by tests.
 
 ``STAR_CTE`` defines ``clean``, the three dimensions and both fact variants as
 common table expressions; the report SQL builds on it. Keys number ties by all

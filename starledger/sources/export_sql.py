@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for typed export ingestion and its parse-error report, used by tests."""
+"""Check SQL (DuckDB) for typed export ingestion and its parse-error report, used by tests."""
 
 _DEC = r"^\s*(-?[0-9]+(\.[0-9]+)?)\s*$"
 _INT = r"^\s*(-?[0-9]+)(\.0+)?\s*$"

@@ -112,7 +112,7 @@ def test_fanout_modes(spark):
         r[0], r[12], r[10], r[11], r[7], r[8], r[9], r[13] = rid, prod, cat, sub, city, state, region, sales
         rows.append(tuple(r))
     clean = clean_sales(spark.createDataFrame(rows, SOURCE_SCHEMA))
-    ref = build_star(spark, clean, "reference")
+    ref = build_star(spark, clean, "partial")
     full = build_star(spark, clean, "full")
     r = quality.reconcile_rows(clean, ref.fact).first()
     assert (r["fact_rows"], r["rows_match"]) == (8, False)

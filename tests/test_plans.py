@@ -34,7 +34,7 @@ def tiny_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
-@pytest.mark.parametrize("mode", ["reference", "full"])
+@pytest.mark.parametrize("mode", ["partial", "full"])
 def test_salted_lookup_matches_broadcast(spark, mode, tiny_broadcast):
     clean = clean_sales(jobs.lines(spark, _folder()))
     dims = build_dimensions(clean)
