@@ -35,6 +35,7 @@ LINES, EXPORT, CHANGES = "retail_lines", "retail_export", "line_changes"
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The line table of ``folder``."""
     return read_source(spark, folder, LINES)
 
 
@@ -49,153 +50,186 @@ def _star(spark, folder, join_keys="partial"):
 # --- cleaning and star schema ------------------------------------------------
 
 def clean_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The 27-column cleaned line table the star schema is built from."""
     return _clean(spark, folder)
 
 
 def quarantine_dropped_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines the cleaning drops, with the missing required columns, so none vanish silently."""
     return dropped_lines(lines(spark, folder))
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension: distinct (name, segment) pairs with dense keys."""
     return _dim_customer(_clean(spark, folder)).df
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension: distinct (name, category, sub-category) tuples with dense keys."""
     return _dim_product(_clean(spark, folder)).df
 
 
 def dim_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Location dimension: distinct (country, state, city, region) tuples with dense keys."""
     return _dim_location(_clean(spark, folder)).df
 
 
 def calendar(spark: SparkSession, folder: str | None = None) -> DataFrame:
+    """Date dimension over the default calendar range."""
     return dim_date(spark)
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Line-item fact joined on partial keys (fan-out kept), as the KPI reports read it."""
     clean = _clean(spark, folder)
     return _fact_orders(clean, build_dimensions(clean), "partial")
 
 
 def fact_orders_full_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Line-item fact joined on every attribute: exactly one fact row per cleaned line."""
     clean = _clean(spark, folder)
     return _fact_orders(clean, build_dimensions(clean), "full")
 
 
 def reconcile_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned versus fact row counts; a mismatch reveals join fan-out or lost lines."""
     star = _star(spark, folder)
     return quality.reconcile_rows(star.clean, star.fact)
 
 
 def reconcile_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned versus fact sales, profit and units; a mismatch reveals fan-out."""
     star = _star(spark, folder)
     return quality.reconcile_sales_totals(star.clean, star.fact)
 
 
 def build_star_schema(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Whole build: clean, dimensions, calendar and fact stored; returns the row reconciliation."""
     return pl.build_star_schema(spark, lines(spark, folder), out_dir or scratch_path(spark, "star"))
 
 
 def dedupe_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned lines with exact repeat loads counted once."""
     return dedupe_then_clean(lines(spark, folder))
 
 
 # --- the ten KPI reports -----------------------------------------------------
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Executive summary: headline totals over the whole fact."""
     return kpis.kpi_summary(_star(spark, folder).fact)
 
 
 def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly trend of sales, profit, units, lines and margin."""
     return kpis.sales_by_month(_star(spark, folder).fact)
 
 
 def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Which product categories and sub-categories make or lose money."""
     s = _star(spark, folder)
     return kpis.sales_by_category(s.fact, s.dim_product)
 
 
 def sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional breakdown at state grain."""
     s = _star(spark, folder)
     return kpis.sales_by_region(s.fact, s.dim_location)
 
 
 def sales_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer segment breakdown with mean line value."""
     s = _star(spark, folder)
     return kpis.sales_by_segment(s.fact, s.dim_customer)
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers with the highest sales."""
     s = _star(spark, folder)
     return kpis.top_customers(s.fact, s.dim_customer)
 
 
 def shipping_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipping performance per ship mode."""
     return kpis.shipping_analysis(_star(spark, folder).fact)
 
 
 def discount_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, profit, margin and loss lines per discount tier."""
     return kpis.discount_impact(_star(spark, folder).fact)
 
 
 def yoy_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly totals with the previous data year and the sales growth."""
     return kpis.yoy_comparison(_star(spark, folder).fact)
 
 
 def sales_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Category rollup for the dashboard sample view."""
     s = _star(spark, folder)
     return kpis.sales_performance(s.fact, s.dim_product)
 
 
 def publish_kpi_views(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the ten reports as session views and stored tables."""
     return pl.publish_kpi_views(spark, _star(spark, folder), out_dir or scratch_path(spark, "reports"))
 
 
 # --- further reports ---------------------------------------------------------
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the highest sales."""
     s = _star(spark, folder)
     return kpis.top_products(s.fact, s.dim_product)
 
 
 def loss_making_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product whose total profit is negative."""
     s = _star(spark, folder)
     return kpis.loss_making_products(s.fact, s.dim_product)
 
 
 def discount_tier_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Discount impact split by product category."""
     s = _star(spark, folder)
     return kpis.discount_tier_by_category(s.fact, s.dim_product)
 
 
 def monthly_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly trend per product category."""
     s = _star(spark, folder)
     return kpis.monthly_sales_by_category(s.fact, s.dim_product)
 
 
 def yoy_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-over-year sales growth within each category."""
     s = _star(spark, folder)
     return kpis.yoy_by_category(s.fact, s.dim_product)
 
 
 def sales_mom_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month sales and profit growth on the monthly trend."""
     return kpis.sales_mom_growth(kpis.sales_by_month(_star(spark, folder).fact))
 
 
 def profit_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, sales, profit and share per profit status."""
     return kpis.profit_status_summary(_star(spark, folder).fact)
 
 
 def ship_days_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Line counts per ship mode and days-to-ship value."""
     return kpis.ship_days_distribution(_star(spark, folder).fact)
 
 
 def customer_order_span(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last order day, active days, lines and sales per customer."""
     s = _star(spark, folder)
     return kpis.customer_order_span(s.fact, s.dim_customer)
 
 
 def segment_region_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment by region matrix of sales, profit and margin."""
     s = _star(spark, folder)
     return kpis.segment_region_matrix(s.fact, s.dim_customer, s.dim_location)
 
@@ -204,31 +238,37 @@ SLICE_YEAR = 2014
 
 
 def slice_kpis_region_category_year(spark: SparkSession, folder: str, year: int = SLICE_YEAR) -> DataFrame:
+    """Standard measures for one order year by region and category."""
     s = _star(spark, folder)
     return kpis.slice_region_category_year(s.fact, s.dim_location, s.dim_product, year)
 
 
 def sales_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by day of the week through the calendar."""
     s = _star(spark, folder)
     return kpis.sales_by_weekday(s.fact, s.calendar, calendar_days())
 
 
 def sales_by_week_number(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly trend by calendar year and Sunday-start week."""
     s = _star(spark, folder)
     return kpis.sales_by_week_number(s.fact, s.calendar, calendar_days())
 
 
 def sales_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly trend by year and quarter label."""
     s = _star(spark, folder)
     return kpis.sales_by_quarter(s.fact, s.calendar, calendar_days())
 
 
 def daily_sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Every calendar day with its lines, sales and profit (zeros on empty days)."""
     s = _star(spark, folder)
     return kpis.daily_sales_calendar(s.fact, s.calendar)
 
 
 def kpi_distinct_counts_approx(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
+    """Approximate distinct line and customer counts (HyperLogLog++) for huge facts."""
     fact = _star(spark, folder).fact
     return fact.agg(
         F.approx_count_distinct("Row_ID", rsd).cast("double").alias("Total_Orders"),
@@ -237,6 +277,7 @@ def kpi_distinct_counts_approx(spark: SparkSession, folder: str, rsd: float = 0.
 
 
 def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of line sales per sub-category."""
     clean = _clean(spark, folder)
     counts = clean.groupBy("Sub_Category").agg(F.count(F.lit(1)).cast("bigint").alias("Lines"))
     q = approx_percentiles(clean, ["Sub_Category"], "Sales", {"Median_Sales": 0.5, "P90_Sales": 0.9})
@@ -249,111 +290,137 @@ def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # --- data quality ------------------------------------------------------------
 
 def source_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected versus found column types of the line table."""
     return schema_report(spark, lines(spark, folder))
 
 
 def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines that arrive more than once, identical in every column."""
     return quality.duplicate_lines(lines(spark, folder))
 
 
 def row_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row_IDs carrying different line contents."""
     return quality.row_id_conflicts(lines(spark, folder))
 
 
 def product_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Product names under several category pairs (they multiply fact rows)."""
     return quality.product_name_collisions(_clean(spark, folder))
 
 
 def location_pair_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """City/state pairs under several countries or regions (they multiply fact rows)."""
     return quality.location_pair_collisions(_clean(spark, folder))
 
 
 def customers_multi_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer names seen in more than one segment."""
     return quality.customers_multi_segment(_clean(spark, folder))
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null count of every column of the line table."""
     return quality.null_profile(lines(spark, folder))
 
 
 def ship_before_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned lines shipped before they were ordered."""
     return quality.ship_before_order(_clean(spark, folder))
 
 
 def unmatched_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows missing a dimension key, which vanish from joined reports."""
     return quality.unmatched_fact_rows(_star(spark, folder).fact)
 
 
 def whitespace_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Text cells that keep tabs or no-break spaces after the space trim."""
     return quality.whitespace_anomalies(lines(spark, folder))
 
 
 def case_variant_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer names that differ only in letter case."""
     return quality.case_variant_names(_clean(spark, folder))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines loaded more than 30 days after their order date."""
     return quality.late_arrivals(lines(spark, folder))
 
 
 def late_restatement_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How much late-loaded lines change each month's reported sales."""
     return quality.late_restatement_by_month(lines(spark, folder))
 
 
 # --- preparation -------------------------------------------------------------
 
 def fill_missing_discount(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing discounts filled with the sub-category's discrete median."""
     return prepare.fill_missing_discount(lines(spark, folder))
 
 
 def fill_missing_ship_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing ship modes filled with the segment's most frequent mode."""
     return prepare.fill_missing_ship_mode(lines(spark, folder))
 
 
 def clean_outliers_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines without sales outliers (1.5 IQR rule per sub-category)."""
     return prepare.drop_sales_outliers(lines(spark, folder))
 
 
 def clean_outliers_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line with its limits, an outlier flag and capped sales."""
     return prepare.flag_sales_outliers(lines(spark, folder))
 
 
 def approx_outlier_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based quartiles and outlier limits per sub-category."""
     return prepare.sales_outlier_limits(lines(spark, folder), exact=False)
 
 
 # --- sources and changes -----------------------------------------------------
 
 def export_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The all-text spreadsheet export of ``folder``."""
     return read_source(spark, folder, EXPORT)
 
 
 def changes_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed of ``folder``."""
     return read_source(spark, folder, CHANGES)
 
 
 def ingest_sales_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The export as a typed source table (strict parsing; bad cells become null)."""
     return ingest_export(export_table(spark, folder))
 
 
 def export_parse_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Export cells that hold a value but do not parse to their type."""
     return _export_parse_errors(export_table(spark, folder))
 
 
 def combine_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The line table and the typed export as one source table."""
     return source_columns(lines(spark, folder)).unionByName(ingest_sales_export(spark, folder))
 
 
 def apply_line_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The line table with the change feed merged (latest change per line wins)."""
     return merge_change_feed(lines(spark, folder), changes_table(spark, folder))
 
 
 def kpi_summary_after_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Executive summary recomputed after merging the change feed."""
     merged = apply_line_changes(spark, folder)
     return kpis.kpi_summary(build_star(spark, clean_sales(merged)).fact)
 
 
 def full_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Whole refresh: export, merge, changes, star schema and reports; returns reconciliation counts."""
     return pl.full_refresh(
         spark, lines(spark, folder), export_table(spark, folder), changes_table(spark, folder),
         out_dir or scratch_path(spark, "refresh"),
