@@ -29,6 +29,12 @@ def join_group_stats(df: DataFrame, stats: DataFrame, group_cols: list[str]) ->
     The statistics' group columns are renamed first, since both sides derive from
     the same input and would otherwise be ambiguous.
     """
+    if not group_cols:
+        # Overall statistics are a single row: attach its values as literals.
+        row = stats.first()
+        values = row.asDict() if row is not None else {c: None for c in stats.columns}
+        fields = {f.name: f.dataType for f in stats.schema.fields}
+        return df.select("*", *[F.lit(values[c]).cast(fields[c]).alias(c) for c in stats.columns])
     renamed = stats.select(
         *[F.col(c).alias(f"_g_{c}") for c in group_cols],
         *[F.col(c) for c in stats.columns if c not in group_cols],
@@ -47,6 +53,25 @@ def fill_with_median(df: DataFrame, group_cols: list[str], value_col: str,
     return _attach(df, med, group_cols, value_col, "_median", flag_col)
 
 
+def fill_with_constant(df: DataFrame, value_col: str, value, flag_col: str) -> DataFrame:
+    """Replace nulls in ``value_col`` with a constant of the column's type."""
+    dtype = df.schema[value_col].dataType
+    fill = F.lit(value).cast(dtype)
+    return df.select(
+        *[F.coalesce(F.col(c), fill).alias(c) if c == value_col else F.col(c) for c in df.columns],
+        (F.col(value_col).isNull() & fill.isNotNull()).alias(flag_col),
+    )
+
+
+def fill_with_mean(df: DataFrame, group_cols: list[str], value_col: str, flag_col: str) -> DataFrame:
+    """Replace nulls in ``value_col`` with the group's mean (kept in the column's type)."""
+    dtype = df.schema[value_col].dataType
+    means = df.groupBy(*group_cols).agg(F.avg(value_col).cast(dtype).alias("_mean"))
+    if group_cols:
+        means = means.where(F.col("_mean").isNotNull())
+    return _attach(df, means, group_cols, value_col, "_mean", flag_col)
+
+
 def fill_with_mode(df: DataFrame, group_cols: list[str], value_col: str,
                    flag_col: str) -> DataFrame:
     """Replace nulls in ``value_col`` with the group's most frequent value.

@@ -32,16 +32,21 @@ def discrete_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     )
     ranked = running_total(weighted, [*group_cols, value_col], "_w", "_cum")
     ranked = ranked.withColumn("_before", F.col("_cum") - F.col("_w"))
-    bounds = ranked.groupBy(*[F.col(c).alias(f"_b_{c}") for c in group_cols]).agg(
-        F.min("_before").alias("_start"), F.sum("_w").alias("_n")
-    )
-    cond = None
-    for c in group_cols:
-        term = F.col(c).eqNullSafe(F.col(f"_b_{c}"))
-        cond = term if cond is None else cond & term
-    joined = ranked.join(bounds, cond, "inner").select(
-        *group_cols, value_col, (F.col("_cum") - F.col("_start")).alias("_rank"), "_n",
-    )
+    if group_cols:
+        bounds = ranked.groupBy(*[F.col(c).alias(f"_b_{c}") for c in group_cols]).agg(
+            F.min("_before").alias("_start"), F.sum("_w").alias("_n")
+        )
+        cond = None
+        for c in group_cols:
+            term = F.col(c).eqNullSafe(F.col(f"_b_{c}"))
+            cond = term if cond is None else cond & term
+        joined = ranked.join(bounds, cond, "inner").select(
+            *group_cols, value_col, (F.col("_cum") - F.col("_start")).alias("_rank"), "_n",
+        )
+    else:
+        # One overall group: its start is 0 and its size is the last running total.
+        n = ranked.agg(F.sum("_w")).first()[0] or 0
+        joined = ranked.select(value_col, F.col("_cum").alias("_rank"), F.lit(n).cast("long").alias("_n"))
     aggs = []
     for name, p in probs.items():
         target = F.col("_n").cast("decimal(38,0)") * F.lit(Decimal(str(p)))

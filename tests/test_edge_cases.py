@@ -262,3 +262,22 @@ def test_other_date_format(spark):
     assert typed.columns == [f.name for f in SOURCE_SCHEMA.fields]
     assert (r["Order_Date"], r["Ship_Date"], r["Sales"], r["Quantity"], r["Profit"]) == (
         d(2012, 2, 29), None, None, 2, D("-3.5"))
+
+
+def test_fill_constant_mean_and_overall(spark):
+    from starledger.operators import fill, outliers
+
+    vals = [10, 11, 12, 13, 14, 500, None]
+    df = spark.createDataFrame([(i, "G" if i % 2 else "H", D(v) if v is not None else None)
+                                for i, v in enumerate(vals)], "Row_ID bigint, g string, x decimal(18,4)")
+    got = {r["Row_ID"]: (r["x"], r["f"]) for r in fill.fill_with_constant(df, "x", 0, "f").collect()}
+    assert got[6] == (D("0"), True) and got[0] == (D("10"), False)
+    overall = {r["Row_ID"]: r["x"] for r in fill.fill_with_median(df, [], "x", "f").collect()}
+    assert overall[6] == D("12")
+    mean = {r["Row_ID"]: r["x"] for r in fill.fill_with_mean(df, [], "x", "f").collect()}
+    assert mean[6] == D("93.3333")
+    by_group = {r["Row_ID"]: r["x"] for r in fill.fill_with_mean(df, ["g"], "x", "f").collect()}
+    assert by_group[6] == D("12")  # rows 0, 2, 4 (group H) hold 10, 12, 14
+    lim = outliers.iqr_limits(df, [], "x")
+    kept = sorted(r["Row_ID"] for r in outliers.drop_outliers(df, [], "x", lim).collect())
+    assert kept == [0, 1, 2, 3, 4, 6]
