@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators.changes import merge_change_feed
-from starledger.operators.quantiles import approx_percentiles
 from starledger.plans import kpis, prepare, quality
 from starledger.plans import pipeline as pl
 from starledger.plans.clean import clean_sales, dedupe_then_clean, dropped_lines
@@ -279,11 +278,14 @@ def kpi_distinct_counts_approx(spark: SparkSession, folder: str, rsd: float = 0.
 def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of line sales per sub-category."""
     clean = _clean(spark, folder)
-    counts = clean.groupBy("Sub_Category").agg(F.count(F.lit(1)).cast("bigint").alias("Lines"))
-    q = approx_percentiles(clean, ["Sub_Category"], "Sales", {"Median_Sales": 0.5, "P90_Sales": 0.9})
-    return counts.join(q, counts["Sub_Category"].eqNullSafe(q["Sub_Category"]), "left").select(
-        counts["Sub_Category"], "Lines",
-        F.col("Median_Sales").cast("decimal(18,2)"), F.col("P90_Sales").cast("decimal(18,2)"),
+    # One aggregation: the exact line count and a mergeable sketch (nulls are skipped by the sketch).
+    sketch = F.percentile_approx(F.col("Sales"), [0.5, 0.9], 10000)
+    return clean.groupBy("Sub_Category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("Lines"), sketch.alias("_p")
+    ).select(
+        "Sub_Category", "Lines",
+        F.col("_p")[0].cast("decimal(18,2)").alias("Median_Sales"),
+        F.col("_p")[1].cast("decimal(18,2)").alias("P90_Sales"),
     )
 
 
