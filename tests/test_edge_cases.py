@@ -281,3 +281,14 @@ def test_fill_constant_mean_and_overall(spark):
     lim = outliers.iqr_limits(df, [], "x")
     kept = sorted(r["Row_ID"] for r in outliers.drop_outliers(df, [], "x", lim).collect())
     assert kept == [0, 1, 2, 3, 4, 6]
+
+
+def test_cluster_settings_scale_with_input():
+    from starledger.session import cluster_settings
+
+    small = cluster_settings(10 << 30, "hdfs:///shared/ckpt", 64)
+    large = cluster_settings(100 << 40, "hdfs:///shared/ckpt", 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
+    assert int(large["spark.sql.shuffle.partitions"]) == 200_000
+    assert 128 << 20 <= int(large["spark.sql.files.maxPartitionBytes"]) <= 1 << 30
+    assert large["spark.checkpoint.dir"] == "hdfs:///shared/ckpt"
