@@ -108,3 +108,28 @@ def test_hot_account_is_detected(spark):
     top = clean.groupBy("Customer_Name").count().orderBy(F.desc("count")).first()["Customer_Name"]
     assert top in hot
     assert len(hot) <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_bucketed_merge_leaves_lines_in_place(spark):
+    from starledger.operators.changes import merge_change_feed, merge_into_bucketed, save_bucketed_lines
+
+    folder = os.path.join(data_root(), "sf0.01")
+    lines = jobs.lines(spark, folder)
+    changes = jobs.changes_table(spark, folder)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        save_bucketed_lines(lines, "lines_v1")
+        plan_df = merge_change_feed(spark.table("lines_v1"), changes)
+        lines_of_plan = _plan(plan_df).split("\n")
+        scan = next(i for i, line in enumerate(lines_of_plan) if "lines_v1[" in line)
+        # The bucketed line scan feeds the join through a local sort only; exchanges move
+        # nothing but change-feed rows.
+        assert "Sort [" in lines_of_plan[scan - 1] and "Exchange" not in lines_of_plan[scan - 1]
+        exchanges = [i for i, line in enumerate(lines_of_plan) if "Exchange" in line]
+        for i in exchanges:
+            below = next(line for line in lines_of_plan[i:] if "FileScan" in line)
+            assert "line_changes" in below
+        merged = merge_into_bucketed(spark, "lines_v1", changes, "lines_v2")
+        assert rows_of_spark(merged) == rows_of_spark(merge_change_feed(lines, changes))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
