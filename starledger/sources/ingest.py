@@ -17,6 +17,7 @@ from starledger.sources.export import (
     DATE_COLUMNS, DECIMAL_COLUMNS, INTEGER_COLUMNS, ingest_export, parse_decimal,
 )
 from starledger.sources.schema import SOURCE_FIELDS
+from starledger.sources.storage import claim_folder
 
 EXPORT_DATE_FORMAT = "dd/MM/yyyy"
 
@@ -82,6 +83,7 @@ def write_sales_csv(df: DataFrame, path: str, date_format: str = EXPORT_DATE_FOR
         F.date_format(F.col(n), date_format).alias(n) if n in DATE_COLUMNS else F.col(n).cast("string").alias(n)
         for n, _ in SOURCE_FIELDS
     ])
+    claim_folder(df.sparkSession, path)
     (out.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))

@@ -23,8 +23,43 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+# Suffix of the marker file, kept next to each folder this library writes.
+MARKER_SUFFIX = ".starledger"
+
+
+class NotOwnedError(RuntimeError):
+    """Raised instead of replacing a folder that this library did not write."""
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def claim_folder(spark: SparkSession, path: str) -> None:
+    """Mark ``path`` as written by this library, or raise if it exists without the mark.
+
+    The mark is a small file next to the folder (``<path>.starledger``), created before
+    anything is written, so a write interrupted half-way can still be replaced later.
+    """
+    fs, p = _hadoop_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(p.getParent(), p.getName() + MARKER_SUFFIX)
+    if fs.exists(marker):
+        return
+    if fs.exists(p):
+        raise NotOwnedError(f"{path} exists and was not written by starledger; not replacing it")
+    fs.create(marker, True).close()
+
+
 def materialize(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace the table at ``path`` with the rows of ``df`` (overwrite, never append)."""
+    """Replace the table at ``path`` with the rows of ``df`` (overwrite, never append).
+
+    Only folders this library wrote (see ``claim_folder``) are replaced; any other
+    existing folder raises ``NotOwnedError`` and is left untouched.
+    """
+    claim_folder(df.sparkSession, path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -292,3 +292,20 @@ def test_cluster_settings_scale_with_input():
     assert int(large["spark.sql.shuffle.partitions"]) == 200_000
     assert 128 << 20 <= int(large["spark.sql.files.maxPartitionBytes"]) <= 1 << 30
     assert large["spark.checkpoint.dir"] == "hdfs:///shared/ckpt"
+
+
+def test_foreign_folder_is_never_replaced(spark, scratch):
+    from starledger.sources.storage import NotOwnedError, materialize
+
+    foreign = os.path.join(scratch, "not_ours")
+    os.makedirs(foreign)
+    keep = os.path.join(foreign, "keep.txt")
+    with open(keep, "w") as fh:
+        fh.write("made up content")
+    with pytest.raises(NotOwnedError):
+        materialize(spark.range(3), foreign)
+    assert os.path.exists(keep)
+    ours = os.path.join(scratch, "ours")
+    materialize(spark.range(3), ours)
+    materialize(spark.range(5), ours)
+    assert spark.read.parquet(ours).count() == 5
