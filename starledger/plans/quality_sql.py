@@ -77,3 +77,33 @@ LATE_RESTATEMENT_BY_MONTH_SQL = (
     f"SELECT ym AS Order_YearMonth, {money('f')} AS Final_Sales, {money('o')} AS On_Time_Sales, "
     f"CAST(late AS BIGINT) AS Late_Lines, {round_ratio('f - o', 'f', 2, factor=100)} AS Restated_Pct FROM a"
 )
+
+# The Unicode White_Space characters, spelled out (DuckDB's \s covers ASCII only).
+_WS = r"[\t\n\x0B\f\r \x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_TEXT = ("Ship_Mode", "Customer_Name", "Segment", "Country", "City", "State", "Region", "Category",
+         "Sub_Category", "Product_Name")
+
+WHITESPACE_ANOMALIES_SQL = " UNION ALL ".join(
+    f"SELECT Row_ID, '{c}' AS Column_Name, {c} AS Raw_Value FROM retail_lines "
+    f"WHERE {c} IS NOT NULL AND regexp_matches(trim({c}, ' '), '^{_WS}|{_WS}$')"
+    for c in _TEXT
+)
+
+SOURCE_SCHEMA_CHECK_SQL = (
+    "WITH expected(pos, Column_Name, Expected_Type) AS (VALUES "
+    "(1, 'Row_ID', 'bigint'), (2, 'Order_Date', 'date'), (3, 'Ship_Date', 'date'), (4, 'Ship_Mode', 'string'), "
+    "(5, 'Customer_Name', 'string'), (6, 'Segment', 'string'), (7, 'Country', 'string'), (8, 'City', 'string'), "
+    "(9, 'State', 'string'), (10, 'Region', 'string'), (11, 'Category', 'string'), "
+    "(12, 'Sub_Category', 'string'), (13, 'Product_Name', 'string'), (14, 'Sales', 'decimal(18,4)'), "
+    "(15, 'Quantity', 'int'), (16, 'Discount', 'decimal(9,6)'), (17, 'Profit', 'decimal(18,4)')), "
+    "found AS (SELECT column_name AS Column_Name, CASE "
+    "WHEN column_type = 'BIGINT' THEN 'bigint' WHEN column_type = 'INTEGER' THEN 'int' "
+    "WHEN column_type = 'DATE' THEN 'date' WHEN column_type = 'VARCHAR' THEN 'string' "
+    "WHEN column_type LIKE 'TIMESTAMP%' THEN 'timestamp' "
+    "WHEN column_type LIKE 'DECIMAL%' THEN lower(replace(column_type, ' ', '')) "
+    "ELSE lower(column_type) END AS Found_Type FROM (DESCRIBE retail_lines)) "
+    "SELECT coalesce(e.Column_Name, f.Column_Name) AS Column_Name, e.Expected_Type, f.Found_Type, "
+    "CASE WHEN e.Column_Name IS NULL THEN 'extra' WHEN f.Column_Name IS NULL THEN 'missing' "
+    "WHEN e.Expected_Type = f.Found_Type THEN 'ok' ELSE 'type_mismatch' END AS Status "
+    "FROM expected e FULL OUTER JOIN found f ON e.Column_Name = f.Column_Name"
+)
