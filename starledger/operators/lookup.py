@@ -55,12 +55,25 @@ def lookup_key(facts: DataFrame, dim: KeyedTable, on: list[str], key: str,
     spark = facts.sparkSession
     right = dim.df.select(*on, key)
     if dim.measured_bytes() * _HASH_OVERHEAD <= broadcast_limit(spark):
-        r = F.broadcast(right).alias("_d")
-        cond = _match(facts, r, on, null_safe)
-        return facts.join(r, cond, "left").select(facts["*"], r[key])
+        r = F.broadcast(right.select(*[F.col(c).alias(f"_d_{c}") for c in on], F.col(key).alias("_d_key")))
+        out = facts.join(r, _renamed_match(on, null_safe), "left")
+        return out.select(*[F.col(c) for c in facts.columns], F.col("_d_key").alias(key))
     return _salted_lookup(facts, right, on, key, null_safe, salt_key or facts.columns)
 
 
+def _renamed_match(on: list[str], null_safe: bool) -> Column:
+    """Fact attribute ``c`` against the dimension's renamed ``_d_c``.
+
+    Renaming keeps the join unambiguous when facts and dimension derive from the
+    same table.
+    """
+    def eq(c):
+        left, right = F.col(c), F.col(f"_d_{c}")
+        return left.eqNullSafe(right) if null_safe else left == right
+
+    return reduce(lambda a, b: a & b, [eq(c) for c in on])
+
+
 def hot_keys(facts: DataFrame, on: list[str]) -> DataFrame:
     """Key values holding more than half a partition's share of a 1% sample, as a fixed table.
 
@@ -83,19 +96,26 @@ def _salted_lookup(facts: DataFrame, right: DataFrame, on: list[str], key: str,
     hot = hot_keys(facts, on)
     hot_b = F.broadcast(hot).alias("_h")
 
+    # Facts with a null attribute cannot match when nulls are not equal, so they are
+    # spread over the buckets too instead of all hashing to one partition.
+    spread = hot_b["_hot"]
+    if not null_safe:
+        spread = spread | reduce(lambda a, b: a | b, [facts[c].isNull() for c in on])
     f = facts.join(hot_b, _match(facts, hot_b, on, null_safe), "left").select(
         facts["*"],
-        F.when(hot_b["_hot"], F.pmod(F.xxhash64(*[facts[c] for c in salt_cols]), F.lit(SALT_BUCKETS)))
+        F.when(spread, F.pmod(F.xxhash64(*[facts[c] for c in salt_cols]), F.lit(SALT_BUCKETS)))
         .otherwise(F.lit(0))
         .cast("int")
         .alias("_salt"),
     )
     hot_d = F.broadcast(hot).alias("_h2")
     d = right.join(hot_d, _match(right, hot_d, on, null_safe), "left").select(
-        right["*"],
+        *[right[c].alias(f"_d_{c}") for c in on],
+        right[key].alias("_d_key"),
         F.explode(
             F.when(hot_d["_hot"], F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).otherwise(F.array(F.lit(0)))
-        ).alias("_salt"),
-    ).alias("_d")
-    cond = _match(f, d, on, null_safe) & (f["_salt"] == d["_salt"])
-    return f.join(d, cond, "left").select(*[f[c] for c in facts.columns], d[key])
+        ).alias("_d_salt"),
+    )
+    cond = _renamed_match(on, null_safe) & (F.col("_salt") == F.col("_d_salt"))
+    out = f.join(d, cond, "left")
+    return out.select(*[F.col(c) for c in facts.columns], F.col("_d_key").alias(key))

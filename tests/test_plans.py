@@ -46,6 +46,32 @@ def test_salted_lookup_matches_broadcast(spark, mode, tiny_broadcast):
     assert rows_of_spark(salted) == rows_of_spark(broadcast)
 
 
+def test_salted_lookup_spreads_null_keys(spark, tiny_broadcast):
+    from starledger.operators.lookup import lookup_key
+
+    clean = clean_sales(jobs.lines(spark, _folder()))
+    dims = build_dimensions(clean)
+    # A third of the lines lose their customer name, so one null key holds a third of all rows.
+    facts = clean.withColumn(
+        "Customer_Name",
+        F.when(F.pmod(F.xxhash64("Row_ID", "Product_Name"), F.lit(3)) == 0, F.lit(None)).otherwise(F.col("Customer_Name")),
+    )
+    on = ["Customer_Name", "Segment"]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        salted = lookup_key(facts, dims.customer, on, "Customer_Key")
+        nulls = salted.where(F.col("Customer_Name").isNull())
+        per_part = [r["n"] for r in nulls.groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("n")).collect()]
+        assert sum(per_part) == facts.where(F.col("Customer_Name").isNull()).count()
+        assert max(per_part) < sum(per_part) / 2
+        assert nulls.where(F.col("Customer_Key").isNotNull()).count() == 0
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "104857600")
+        broadcast = lookup_key(facts, dims.customer, on, "Customer_Key")
+        assert rows_of_spark(salted) == rows_of_spark(broadcast)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_cleaning_filter_reaches_scan(spark):
     clean = clean_sales(jobs.lines(spark, _folder()))
     plan = _plan(clean)
