@@ -52,13 +52,28 @@ def lookup_key(facts: DataFrame, dim: KeyedTable, on: list[str], key: str,
     never matches and the fact keeps a null key. ``salt_key`` names fact columns
     hashed to pick a salt bucket for hot keys (defaults to all fact columns).
     """
-    spark = facts.sparkSession
     right = dim.df.select(*on, key)
-    if dim.measured_bytes() * _HASH_OVERHEAD <= broadcast_limit(spark):
-        r = F.broadcast(right.select(*[F.col(c).alias(f"_d_{c}") for c in on], F.col(key).alias("_d_key")))
+    return attach_columns(facts, right, on, [key], dim.measured_bytes(), null_safe, salt_key)
+
+
+def attach_columns(facts: DataFrame, right: DataFrame, on: list[str], value_cols: list[str],
+                   right_bytes: int, null_safe: bool = False,
+                   salt_key: list[str] | None = None) -> DataFrame:
+    """Left-join ``facts`` to ``right`` on ``on`` and add ``right``'s ``value_cols``.
+
+    ``right_bytes`` is the measured size of ``right``: under the broadcast limit it is
+    broadcast, otherwise the join is a shuffle join with hot keys salted. The result
+    has the columns of ``facts`` followed by ``value_cols``.
+    """
+    spark = facts.sparkSession
+    salt_cols = salt_key or facts.columns
+    if right_bytes * _HASH_OVERHEAD <= broadcast_limit(spark):
+        r = F.broadcast(right.select(*[F.col(c).alias(f"_d_{c}") for c in on],
+                                     *[F.col(v).alias(f"_v_{v}") for v in value_cols]))
         out = facts.join(r, _renamed_match(on, null_safe), "left")
-        return out.select(*[F.col(c) for c in facts.columns], F.col("_d_key").alias(key))
-    return _salted_lookup(facts, right, on, key, null_safe, salt_key or facts.columns)
+    else:
+        out = _salted_join(facts, right, on, value_cols, null_safe, salt_cols)
+    return out.select(*[F.col(c) for c in facts.columns], *[F.col(f"_v_{v}").alias(v) for v in value_cols])
 
 
 def _renamed_match(on: list[str], null_safe: bool) -> Column:
@@ -91,8 +106,8 @@ def hot_keys(facts: DataFrame, on: list[str]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def _salted_lookup(facts: DataFrame, right: DataFrame, on: list[str], key: str,
-                   null_safe: bool, salt_cols: list[str]) -> DataFrame:
+def _salted_join(facts: DataFrame, right: DataFrame, on: list[str], value_cols: list[str],
+                 null_safe: bool, salt_cols: list[str]) -> DataFrame:
     hot = hot_keys(facts, on)
     hot_b = F.broadcast(hot).alias("_h")
 
@@ -111,11 +126,10 @@ def _salted_lookup(facts: DataFrame, right: DataFrame, on: list[str], key: str,
     hot_d = F.broadcast(hot).alias("_h2")
     d = right.join(hot_d, _match(right, hot_d, on, null_safe), "left").select(
         *[right[c].alias(f"_d_{c}") for c in on],
-        right[key].alias("_d_key"),
+        *[right[v].alias(f"_v_{v}") for v in value_cols],
         F.explode(
             F.when(hot_d["_hot"], F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).otherwise(F.array(F.lit(0)))
         ).alias("_d_salt"),
     )
     cond = _renamed_match(on, null_safe) & (F.col("_salt") == F.col("_d_salt"))
-    out = f.join(d, cond, "left")
-    return out.select(*[F.col(c) for c in facts.columns], F.col("_d_key").alias(key))
+    return f.join(d, cond, "left")

@@ -72,6 +72,37 @@ def test_salted_lookup_spreads_null_keys(spark, tiny_broadcast):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_salted_group_stats_spread_hot_group(spark, tiny_broadcast):
+    from starledger.operators.fill import fill_with_median
+    from starledger.operators.outliers import flag_outliers, iqr_limits
+
+    clean = clean_sales(jobs.lines(spark, _folder()))
+    # A third of the lines move to one sub-category, and some lose their discount.
+    third = F.pmod(F.xxhash64("Row_ID", "Product_Name"), F.lit(3)) == 0
+    base = clean.select(
+        "Row_ID", "Sales",
+        F.when(third, F.lit("Hot")).otherwise(F.col("Sub_Category")).alias("Sub_Category"),
+        F.when(F.pmod(F.col("Row_ID"), F.lit(5)) == 0, F.lit(None)).otherwise(F.col("Discount")).alias("Discount"),
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        filled = fill_with_median(base, ["Sub_Category"], "Discount", "Discount_Filled")
+        flagged = flag_outliers(base, ["Sub_Category"], "Sales", iqr_limits(base, ["Sub_Category"], "Sales"))
+        assert "_salt" in _plan(filled) and "_salt" in _plan(flagged)
+        hot = flagged.where(F.col("Sub_Category") == "Hot")
+        per_part = [r["n"] for r in hot.groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("n")).collect()]
+        assert sum(per_part) == base.where(F.col("Sub_Category") == "Hot").count()
+        assert max(per_part) < sum(per_part) / 2
+        salted = (rows_of_spark(filled), rows_of_spark(flagged))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "104857600")
+        filled_b = fill_with_median(base, ["Sub_Category"], "Discount", "Discount_Filled")
+        flagged_b = flag_outliers(base, ["Sub_Category"], "Sales", iqr_limits(base, ["Sub_Category"], "Sales"))
+        assert "_salt" not in _plan(filled_b)
+        assert salted == (rows_of_spark(filled_b), rows_of_spark(flagged_b))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_cleaning_filter_reaches_scan(spark):
     clean = clean_sales(jobs.lines(spark, _folder()))
     plan = _plan(clean)
