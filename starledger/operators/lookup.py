@@ -37,6 +37,11 @@ def broadcast_limit(spark) -> int:
     return max(n, 0)
 
 
+def fits_broadcast(spark, measured_bytes: int) -> bool:
+    """Whether a table of ``measured_bytes`` raw bytes may be broadcast as a hash relation."""
+    return measured_bytes * _HASH_OVERHEAD <= broadcast_limit(spark)
+
+
 def _match(left: DataFrame, right: DataFrame, on: list[str], null_safe: bool) -> Column:
     def eq(c):
         return left[c].eqNullSafe(right[c]) if null_safe else left[c] == right[c]
@@ -67,7 +72,7 @@ def attach_columns(facts: DataFrame, right: DataFrame, on: list[str], value_cols
     """
     spark = facts.sparkSession
     salt_cols = salt_key or facts.columns
-    if right_bytes * _HASH_OVERHEAD <= broadcast_limit(spark):
+    if fits_broadcast(spark, right_bytes):
         r = F.broadcast(right.select(*[F.col(c).alias(f"_d_{c}") for c in on],
                                      *[F.col(v).alias(f"_v_{v}") for v in value_cols]))
         out = facts.join(r, _renamed_match(on, null_safe), "left")

@@ -184,9 +184,34 @@ def test_bucketed_merge_leaves_lines_in_place(spark):
         assert "Sort [" in lines_of_plan[scan - 1] and "Exchange" not in lines_of_plan[scan - 1]
         exchanges = [i for i, line in enumerate(lines_of_plan) if "Exchange" in line]
         for i in exchanges:
-            below = next(line for line in lines_of_plan[i:] if "FileScan" in line)
-            assert "line_changes" in below
+            # The change winners are read back from their checkpoint, not from a file.
+            below = next(line for line in lines_of_plan[i:] if "Scan" in line)
+            assert "lines_v1" not in below
         merged = merge_into_bucketed(spark, "lines_v1", changes, "lines_v2")
         assert rows_of_spark(merged) == rows_of_spark(merge_change_feed(lines, changes))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
+
+
+def test_small_change_feed_leaves_lines_in_place(spark):
+    from starledger.operators.changes import merge_change_feed
+
+    folder = os.path.join(data_root(), "sf0.01")
+    lines = jobs.lines(spark, folder)
+    changes = jobs.changes_table(spark, folder)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        merged = merge_change_feed(lines, changes)
+        plan = _plan(merged).split("\n")
+        scan = next(i for i, line in enumerate(plan) if "FileScan" in line and "retail_lines" in line)
+        # Only the broadcast of the changed ids is exchanged; the line table is read and filtered in place.
+        assert "BroadcastHashJoin" in "\n".join(plan) and "LeftAnti" in "\n".join(plan)
+        join = max(i for i in range(scan) if "BroadcastHashJoin" in plan[i])
+        assert not any("Exchange" in line and "Broadcast" not in line for line in plan[join:scan])
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        shuffled = merge_change_feed(lines, changes)
+        assert "SortMergeJoin" in _plan(shuffled)
+        assert rows_of_spark(merged) == rows_of_spark(shuffled)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
