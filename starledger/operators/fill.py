@@ -1,8 +1,8 @@
 """Filling missing values from per-group statistics.
 
 Statistics are computed per group with distributed aggregations and joined back
-(the statistics table has one row per group; see ``join_group_stats``). A value is filled only when it is
-null and the group offers a statistic.
+(the statistics table has one row per group; see ``lookup.join_group_stats``). A
+value is filled only when it is null and the group offers a statistic.
 """
 
 from __future__ import annotations
@@ -10,10 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.keys import measure_bytes
-from starledger.operators.lookup import attach_columns
+from starledger.operators.lookup import join_group_stats
 from starledger.operators.quantiles import discrete_percentiles
-from starledger.sources.storage import checkpoint_dir
 
 
 def _attach(df: DataFrame, stats: DataFrame, group_cols: list[str], value_col: str,
@@ -26,26 +24,6 @@ def _attach(df: DataFrame, stats: DataFrame, group_cols: list[str], value_col: s
     )
 
 
-def join_group_stats(df: DataFrame, stats: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Left-join per-group statistics to ``df`` (null group values match each other).
-
-    The statistics are checkpointed to the shared checkpoint folder, which computes
-    them once and gives their exact size: they are broadcast when small, and
-    otherwise joined with hot groups salted, so a group holding a large share of
-    the rows never lands in a single task.
-    """
-    if not group_cols:
-        # Overall statistics are a single row: attach its values as literals.
-        row = stats.first()
-        values = row.asDict() if row is not None else {c: None for c in stats.columns}
-        fields = {f.name: f.dataType for f in stats.schema.fields}
-        return df.select("*", *[F.lit(values[c]).cast(fields[c]).alias(c) for c in stats.columns])
-    checkpoint_dir(df.sparkSession)
-    frozen = stats.checkpoint(eager=True)
-    value_cols = [c for c in stats.columns if c not in group_cols]
-    return attach_columns(df, frozen, group_cols, value_cols, measure_bytes(frozen), null_safe=True)
-
-
 def fill_with_median(df: DataFrame, group_cols: list[str], value_col: str,
                      flag_col: str) -> DataFrame:
     """Replace nulls in ``value_col`` with the group's discrete median."""

@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.keys import KeyedTable
+from starledger.operators.keys import KeyedTable, measure_bytes
+from starledger.sources.storage import checkpoint_dir
 
 # In-memory hash relations take a few times the raw data size.
 _HASH_OVERHEAD = 3
@@ -138,3 +139,23 @@ def _salted_join(facts: DataFrame, right: DataFrame, on: list[str], value_cols:
     )
     cond = _renamed_match(on, null_safe) & (F.col("_salt") == F.col("_d_salt"))
     return f.join(d, cond, "left")
+
+
+def join_group_stats(df: DataFrame, stats: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Left-join per-group statistics to ``df`` (null group values match each other).
+
+    The statistics are checkpointed to the shared checkpoint folder, which computes
+    them once and gives their exact size: they are broadcast when small, and
+    otherwise joined with hot groups salted, so a group holding a large share of
+    the rows never lands in a single task.
+    """
+    if not group_cols:
+        # Overall statistics are a single row: attach its values as literals.
+        row = stats.first()
+        values = row.asDict() if row is not None else {c: None for c in stats.columns}
+        fields = {f.name: f.dataType for f in stats.schema.fields}
+        return df.select("*", *[F.lit(values[c]).cast(fields[c]).alias(c) for c in stats.columns])
+    checkpoint_dir(df.sparkSession)
+    frozen = stats.checkpoint(eager=True)
+    value_cols = [c for c in stats.columns if c not in group_cols]
+    return attach_columns(df, frozen, group_cols, value_cols, measure_bytes(frozen), null_safe=True)

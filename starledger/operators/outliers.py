@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.fill import join_group_stats
+from starledger.operators.lookup import join_group_stats
 from starledger.operators.quantiles import approx_percentiles, discrete_percentiles
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators.keys import running_total
+from starledger.operators.lookup import join_group_stats
 
 
 def discrete_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
@@ -33,14 +34,9 @@ def discrete_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     ranked = running_total(weighted, [*group_cols, value_col], "_w", "_cum")
     ranked = ranked.withColumn("_before", F.col("_cum") - F.col("_w"))
     if group_cols:
-        bounds = ranked.groupBy(*[F.col(c).alias(f"_b_{c}") for c in group_cols]).agg(
-            F.min("_before").alias("_start"), F.sum("_w").alias("_n")
-        )
-        cond = None
-        for c in group_cols:
-            term = F.col(c).eqNullSafe(F.col(f"_b_{c}"))
-            cond = term if cond is None else cond & term
-        joined = ranked.join(bounds, cond, "inner").select(
+        # One row per group, attached without sending a group's values to one task.
+        bounds = ranked.groupBy(*group_cols).agg(F.min("_before").alias("_start"), F.sum("_w").alias("_n"))
+        joined = join_group_stats(ranked, bounds, group_cols).select(
             *group_cols, value_col, (F.col("_cum") - F.col("_start")).alias("_rank"), "_n",
         )
     else:

@@ -215,3 +215,17 @@ def test_small_change_feed_leaves_lines_in_place(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
+
+
+def test_exact_percentiles_salt_a_hot_group(spark, tiny_broadcast):
+    clean = clean_sales(jobs.lines(spark, _folder()))
+    # A third of the lines move to one sub-category, so its distinct sales values dominate.
+    third = F.pmod(F.xxhash64("Row_ID", "Product_Name"), F.lit(3)) == 0
+    base = clean.select("Sales", F.when(third, F.lit("Hot")).otherwise(F.col("Sub_Category")).alias("Sub_Category"))
+    probs = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
+    salted = discrete_percentiles(base, ["Sub_Category"], "Sales", probs)
+    assert "_salt" in _plan(salted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "104857600")
+    broadcast = discrete_percentiles(base, ["Sub_Category"], "Sales", probs)
+    assert "_salt" not in _plan(broadcast)
+    assert rows_of_spark(salted) == rows_of_spark(broadcast)
