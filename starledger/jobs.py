@@ -216,6 +216,11 @@ def profit_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.profit_status_summary(_star(spark, folder).fact)
 
 
+def sales_by_ship_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, sales, profit, shipping days and carried-over lines per ship month."""
+    return kpis.sales_by_ship_month(_star(spark, folder).fact)
+
+
 def ship_days_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Line counts per ship mode and days-to-ship value."""
     return kpis.ship_days_distribution(_star(spark, folder).fact)

@@ -180,6 +180,30 @@ def shipping_analysis(fact: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_ship_month(fact: DataFrame) -> DataFrame:
+    """Shipping workload per month of shipping (``yyyy-MM`` of the ship date).
+
+    Lines, sales and profit are counted in the month the goods left, not the month
+    they were ordered, with the mean and longest days to ship and the lines ordered
+    in an earlier month (work carried over). A missing ship date is a group of its own.
+    """
+    ship_month = F.date_format("Ship_Date", "yyyy-MM")
+    agg = fact.groupBy(ship_month.alias("Ship_YearMonth")).agg(
+        *[f().alias(n) for n, f in _PARTIALS.items()],
+        F.sum("Days_To_Ship").alias("_days"),
+        F.count("Days_To_Ship").alias("_days_n"),
+        F.max("Days_To_Ship").alias("Max_Days"),
+        F.count_if(F.date_format("Order_Date", "yyyy-MM") < ship_month).alias("_carried"),
+    )
+    return agg.select(
+        "Ship_YearMonth",
+        *_finals(["Order_Count", "Total_Sales", "Total_Profit"]),
+        m.truncated_mean("_days", "_days_n").alias("Avg_Days_To_Ship"),
+        F.col("Max_Days").cast("int"),
+        F.col("_carried").cast("bigint").alias("Carried_Over_Lines"),
+    )
+
+
 def discount_impact(fact: DataFrame) -> DataFrame:
     """Lines, sales, profit, mean discount, margin and loss-making lines per discount tier."""
     agg = partial_rollup(

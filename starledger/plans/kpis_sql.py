@@ -64,6 +64,15 @@ SHIPPING_ANALYSIS_SQL = STAR_CTE + (
     "FROM fact_orders GROUP BY ALL"
 )
 
+SALES_BY_SHIP_MONTH_SQL = STAR_CTE + (
+    "SELECT strftime(Ship_Date, '%Y-%m') AS Ship_YearMonth, CAST(count(Row_ID) AS BIGINT) AS Order_Count, "
+    f"{money('sum(Sales)')} AS Total_Sales, {money('sum(Profit)')} AS Total_Profit, "
+    f"{trunc_mean('sum(Days_To_Ship)', 'count(Days_To_Ship)')} AS Avg_Days_To_Ship, "
+    "max(Days_To_Ship) AS Max_Days, "
+    "CAST(count(*) FILTER (WHERE strftime(Order_Date, '%Y-%m') < strftime(Ship_Date, '%Y-%m')) AS BIGINT) "
+    "AS Carried_Over_Lines FROM fact_orders GROUP BY ALL"
+)
+
 DISCOUNT_IMPACT_SQL = STAR_CTE + (
     "SELECT Discount_Tier, CAST(count(Row_ID) AS BIGINT) AS Order_Count, "
     f"{money('sum(Sales)')} AS Total_Sales, {money('sum(Profit)')} AS Total_Profit, "

@@ -309,3 +309,19 @@ def test_foreign_folder_is_never_replaced(spark, scratch):
     materialize(spark.range(3), ours)
     materialize(spark.range(5), ours)
     assert spark.read.parquet(ours).count() == 5
+
+
+def test_edge_sales_by_ship_month(spark):
+    # One more made-up line, ordered in June and shipped in July (carried over).
+    late = (11, d(2014, 6, 30), d(2014, 7, 3), "Standard", "Bo Kim", "Corporate", "US", "Austin", "Texas",
+            "Central", "Office", "Paper", "Notepad", D("12.50"), 2, D("0"), D("2.5"))
+    star = build_star(spark, clean_sales(spark.createDataFrame([*EDGE, late], SOURCE_SCHEMA)))
+    got = {r["Ship_YearMonth"]: tuple(r)[1:] for r in kpis.sales_by_ship_month(star.fact).collect()}
+    assert got == {
+        "2011-01": (2, D("300.01"), D("20.01"), 3, 4, 0),
+        "2012-02": (1, D("50.00"), D("-10.00"), -1, -1, 0),
+        "2012-12": (1, D("0.00"), D("-5.00"), -2, -2, 0),
+        "2014-06": (1, D("10.00"), D("0.00"), 0, 0, 0),
+        "2014-07": (2, D("52.50"), D("10.50"), 2, 3, 1),
+        None: (1, D("80.00"), None, None, None, 0),
+    }
