@@ -311,6 +311,11 @@ def row_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.row_id_conflicts(lines(spark, folder))
 
 
+def fact_fan_out_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, fact rows and sales per product and location variant count of the fact joins."""
+    return quality.fact_fan_out_profile(_clean(spark, folder))
+
+
 def product_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Product names under several category pairs (they multiply fact rows)."""
     return quality.product_name_collisions(_clean(spark, folder))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starledger.functions import calendar as cal
 from starledger.functions import cleaning as cl
 from starledger.functions import measures as m
+from starledger.operators.lookup import join_group_stats
 from starledger.sources.schema import SOURCE_COLUMNS
 
 LATE_AFTER_DAYS = 30
@@ -69,6 +70,50 @@ def location_pair_collisions(clean: DataFrame) -> DataFrame:
     return _variants(clean, ["City", "State"], ["Country", "Region"], "Variants")
 
 
+def _variant_counts(clean: DataFrame, keys: list[str], variant: list[str], out: str) -> DataFrame:
+    """Distinct ``variant`` tuples per non-null ``keys`` value (one row per key)."""
+    not_null = None
+    for k in keys:
+        term = F.col(k).isNotNull()
+        not_null = term if not_null is None else not_null & term
+    return (
+        clean.where(not_null).select(*keys, *variant).distinct()
+        .groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias(out))
+    )
+
+
+def fact_fan_out_profile(clean: DataFrame) -> DataFrame:
+    """How the partial-key fact joins multiply lines, and what that does to the totals.
+
+    A line matches every product row sharing its name and every location row sharing
+    its (City, State); a null in a join column matches nothing and keeps one fact
+    row. Per (product variants, location variants) the profile gives the lines, the
+    fact rows they become and their sales before and after multiplying. Lines are
+    first rolled up to (name, city, state), so the variant counts are joined to that
+    rollup, never to the line table.
+    """
+    by_key = clean.groupBy("Product_Name", "City", "State").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("Sales").alias("_sales")
+    )
+    with_p = join_group_stats(
+        by_key, _variant_counts(clean, ["Product_Name"], ["Category", "Sub_Category"], "_pv"), ["Product_Name"]
+    )
+    with_l = join_group_stats(
+        with_p, _variant_counts(clean, ["City", "State"], ["Country", "Region"], "_lv"), ["City", "State"]
+    )
+    rows = with_l.select(
+        F.coalesce("_pv", F.lit(1)).alias("Product_Variants"),
+        F.coalesce("_lv", F.lit(1)).alias("Location_Variants"),
+        "_lines", "_sales",
+    ).withColumn("Fan_Out", F.col("Product_Variants") * F.col("Location_Variants"))
+    return rows.groupBy("Product_Variants", "Location_Variants", "Fan_Out").agg(
+        F.sum("_lines").cast("bigint").alias("Lines"),
+        F.sum(F.col("_lines") * F.col("Fan_Out")).cast("bigint").alias("Fact_Rows"),
+        F.sum("_sales").cast(m.MONEY_TOTAL).alias("Sales"),
+        F.sum(F.col("_sales") * F.col("Fan_Out")).cast(m.MONEY_TOTAL).alias("Fact_Sales"),
+    )
+
+
 def customers_multi_segment(clean: DataFrame) -> DataFrame:
     """Customer names seen in two or more segments."""
     return _variants(clean, ["Customer_Name"], ["Segment"], "Segments")

@@ -107,3 +107,19 @@ SOURCE_SCHEMA_CHECK_SQL = (
     "WHEN e.Expected_Type = f.Found_Type THEN 'ok' ELSE 'type_mismatch' END AS Status "
     "FROM expected e FULL OUTER JOIN found f ON e.Column_Name = f.Column_Name"
 )
+
+# Brute force: each cleaned line counts the product and location rows its partial-key
+# joins would match (at least one fact row per line).
+FACT_FAN_OUT_PROFILE_SQL = _CLEAN + (
+    ", prod AS (SELECT DISTINCT Product_Name, Category, Sub_Category FROM clean), "
+    "loc AS (SELECT DISTINCT City, State, Country, Region FROM clean), "
+    "per_line AS (SELECT c.Sales, "
+    "greatest((SELECT count(*) FROM prod p WHERE p.Product_Name = c.Product_Name), 1) AS pv, "
+    "greatest((SELECT count(*) FROM loc l WHERE l.City = c.City AND l.State = c.State), 1) AS lv "
+    "FROM clean c) "
+    "SELECT CAST(pv AS BIGINT) AS Product_Variants, CAST(lv AS BIGINT) AS Location_Variants, "
+    "CAST(pv * lv AS BIGINT) AS Fan_Out, CAST(count(*) AS BIGINT) AS Lines, "
+    "CAST(sum(pv * lv) AS BIGINT) AS Fact_Rows, "
+    f"{money('sum(Sales)')} AS Sales, {money('sum(Sales * pv * lv)')} AS Fact_Sales "
+    "FROM per_line GROUP BY ALL"
+)

@@ -125,3 +125,18 @@ def test_full_refresh_counts(spark, scratch):
     views = {r["View_Name"]: r["Rows"] for r in publish_kpi_views(spark, star).collect()}
     assert len(views) == 10
     assert spark.table("kpi_summary").count() == 1
+
+
+def test_fan_out_profile_sizes_the_fact(spark):
+    from starledger.plans.quality import fact_fan_out_profile, reconcile_sales_totals
+    from starledger.plans.star import build_star
+
+    folder = os.path.join(data_root(), "sf0.01")
+    star = build_star(spark, jobs.clean_sales_lines(spark, folder))
+    profile = fact_fan_out_profile(star.clean).agg(
+        F.sum("Lines"), F.sum("Fact_Rows"), F.sum("Sales"), F.sum("Fact_Sales")
+    ).first()
+    totals = reconcile_sales_totals(star.clean, star.fact).first()
+    assert profile[0] == star.clean.count()
+    assert profile[1] == star.fact.count()
+    assert (profile[2], profile[3]) == (totals["cleaned_sales"], totals["fact_sales"])
