@@ -22,11 +22,16 @@ _RECORD_BITS = 33  # monotonically_increasing_id keeps the record index in the l
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A numbered table with its exact row count and its data size (None when unknown)."""
+    """A numbered table with its exact row count and its data size (None when unknown).
+
+    ``frequencies``, when known, holds the table's attribute columns with ``_lines``,
+    the number of source rows carrying each tuple; lookups use it to find hot keys.
+    """
 
     df: DataFrame
     rows: int | None
     data_bytes: int | None
+    frequencies: DataFrame | None = None
 
     def measured_bytes(self) -> int:
         """The data size, measured with one aggregation over the table when unknown."""

@@ -59,17 +59,23 @@ def lookup_key(facts: DataFrame, dim: KeyedTable, on: list[str], key: str,
     hashed to pick a salt bucket for hot keys (defaults to all fact columns).
     """
     right = dim.df.select(*on, key)
-    return attach_columns(facts, right, on, [key], dim.measured_bytes(), null_safe, salt_key)
+    spark = facts.sparkSession
+    hot = None
+    if dim.frequencies is not None and not fits_broadcast(spark, dim.measured_bytes()):
+        hot = hot_keys_from_counts(dim.frequencies, on, "_lines")
+    return attach_columns(facts, right, on, [key], dim.measured_bytes(), null_safe, salt_key, hot)
 
 
 def attach_columns(facts: DataFrame, right: DataFrame, on: list[str], value_cols: list[str],
                    right_bytes: int, null_safe: bool = False,
-                   salt_key: list[str] | None = None) -> DataFrame:
+                   salt_key: list[str] | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Left-join ``facts`` to ``right`` on ``on`` and add ``right``'s ``value_cols``.
 
     ``right_bytes`` is the measured size of ``right``: under the broadcast limit it is
-    broadcast, otherwise the join is a shuffle join with hot keys salted. The result
-    has the columns of ``facts`` followed by ``value_cols``.
+    broadcast, otherwise the join is a shuffle join with hot keys salted. ``hot`` is the
+    hot-key table when already known (see ``hot_keys_from_counts``); otherwise it is
+    found from a sample of ``facts``. The result has the columns of ``facts`` followed
+    by ``value_cols``.
     """
     spark = facts.sparkSession
     salt_cols = salt_key or facts.columns
@@ -78,7 +84,7 @@ def attach_columns(facts: DataFrame, right: DataFrame, on: list[str], value_cols
                                      *[F.col(v).alias(f"_v_{v}") for v in value_cols]))
         out = facts.join(r, _renamed_match(on, null_safe), "left")
     else:
-        out = _salted_join(facts, right, on, value_cols, null_safe, salt_cols)
+        out = _salted_join(facts, right, on, value_cols, null_safe, salt_cols, hot)
     return out.select(*[F.col(c) for c in facts.columns], *[F.col(f"_v_{v}").alias(v) for v in value_cols])
 
 
@@ -112,9 +118,29 @@ def hot_keys(facts: DataFrame, on: list[str]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def hot_keys_from_counts(counts: DataFrame, on: list[str], count_col: str) -> DataFrame:
+    """Key values holding at least half a partition's share of all rows, from exact counts.
+
+    ``counts`` has one row per (finer) tuple with its row count in ``count_col``, such as
+    a dimension with the number of lines of each tuple; no pass over the facts is
+    needed. At most ``2 * shuffle partitions`` values can pass, so the list is
+    collected once and turned into a literal table, like ``hot_keys``.
+    """
+    spark = counts.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_key = counts.groupBy(*on).agg(F.sum(count_col).alias("_n"))
+    total = per_key.agg(F.sum("_n")).first()[0] or 0
+    threshold = max(1, total // (2 * parts))
+    hot = per_key.where(F.col("_n") >= threshold).collect()
+    rows = [tuple(r[c] for c in on) + (True,) for r in hot]
+    schema = counts.select(*on).schema.add("_hot", "boolean", False)
+    return spark.createDataFrame(rows, schema)
+
+
 def _salted_join(facts: DataFrame, right: DataFrame, on: list[str], value_cols: list[str],
-                 null_safe: bool, salt_cols: list[str]) -> DataFrame:
-    hot = hot_keys(facts, on)
+                 null_safe: bool, salt_cols: list[str], hot: DataFrame | None = None) -> DataFrame:
+    if hot is None:
+        hot = hot_keys(facts, on)
     hot_b = F.broadcast(hot).alias("_h")
 
     # Facts with a null attribute cannot match when nulls are not equal, so they are

@@ -51,9 +51,15 @@ CALENDAR_END = dt.date(2015, 12, 31)
 
 
 def build_dimension(clean: DataFrame, attrs: list[str], key: str) -> KeyedTable:
-    """Distinct ``attrs`` tuples (null is a value) numbered 1..N in attribute order."""
-    distinct = clean.select(*attrs).distinct()
-    return assign_dense_keys(distinct, attrs, key)
+    """Distinct ``attrs`` tuples (null is a value) numbered 1..N in attribute order.
+
+    The deduplicating aggregation also counts the lines of each tuple, at no extra
+    scan; the counts travel with the dimension so lookups can find hot keys exactly.
+    """
+    counted = clean.groupBy(*attrs).agg(F.count(F.lit(1)).alias("_lines"))
+    keyed = assign_dense_keys(counted, attrs, key)
+    return KeyedTable(keyed.df.select(key, *attrs), keyed.rows, keyed.data_bytes,
+                      keyed.df.select(*attrs, "_lines"))
 
 
 def dim_customer(clean: DataFrame) -> KeyedTable:

@@ -229,3 +229,25 @@ def test_exact_percentiles_salt_a_hot_group(spark, tiny_broadcast):
     broadcast = discrete_percentiles(base, ["Sub_Category"], "Sales", probs)
     assert "_salt" not in _plan(broadcast)
     assert rows_of_spark(salted) == rows_of_spark(broadcast)
+
+
+def test_hot_keys_come_from_dimension_counts(spark, tiny_broadcast, monkeypatch):
+    from starledger.operators import lookup
+    from starledger.operators.lookup import hot_keys_from_counts
+
+    clean = clean_sales(jobs.lines(spark, _folder()))
+    dims = build_dimensions(clean)
+    on = ["Customer_Name", "Segment"]
+    hot = {tuple(r[c] for c in on) for r in hot_keys_from_counts(dims.customer.frequencies, on, "_lines").collect()}
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = clean.groupBy(*on).count()
+    want = {tuple(r[c] for c in on) for r in counts.where(F.col("count") >= clean.count() // (2 * parts)).collect()}
+    assert hot == want
+    # The salted fact build reads its hot keys from the dimensions, never from a sample of the lines.
+    def no_sample(*args, **kwargs):
+        raise AssertionError("sampled the facts")
+
+    monkeypatch.setattr(lookup, "hot_keys", no_sample)
+    salted = fact_orders(clean, dims, "partial")
+    assert "_salt" in _plan(salted)
+    assert salted.count() > 0
