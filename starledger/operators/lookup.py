@@ -102,20 +102,19 @@ def _renamed_match(on: list[str], null_safe: bool) -> Column:
 
 
 def hot_keys(facts: DataFrame, on: list[str]) -> DataFrame:
-    """Key values holding more than half a partition's share of a 1% sample, as a fixed table.
+    """Key values holding at least half a partition's share of a 1% sample, as a fixed table.
 
-    At most ``2 * shuffle partitions`` values can pass the threshold, so the list is
-    collected once and turned into a literal table: both join sides then see the
-    same list even if the sample were recomputed after a lost executor.
+    The sample is counted per key in one pass over ``facts`` and checkpointed, and the
+    hot values are picked from those counts (see ``hot_keys_from_counts``), so both
+    join sides see the same list even if an executor is lost.
     """
-    spark = facts.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sample = facts.select(*on).sample(fraction=HOT_SAMPLE_FRACTION, seed=17)
-    threshold = max(1, sample.count() // (2 * parts))
-    hot = sample.groupBy(*on).count().where(F.col("count") >= threshold).collect()
-    rows = [tuple(r[c] for c in on) + (True,) for r in hot]
-    schema = facts.select(*on).schema.add("_hot", "boolean", False)
-    return spark.createDataFrame(rows, schema)
+    checkpoint_dir(facts.sparkSession)
+    sampled = (
+        facts.select(*on).sample(fraction=HOT_SAMPLE_FRACTION, seed=17)
+        .groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
+        .checkpoint(eager=True)
+    )
+    return hot_keys_from_counts(sampled, on, "_n")
 
 
 def hot_keys_from_counts(counts: DataFrame, on: list[str], count_col: str) -> DataFrame:
@@ -167,21 +166,30 @@ def _salted_join(facts: DataFrame, right: DataFrame, on: list[str], value_cols:
     return f.join(d, cond, "left")
 
 
-def join_group_stats(df: DataFrame, stats: DataFrame, group_cols: list[str]) -> DataFrame:
+def join_group_stats(df: DataFrame, stats: DataFrame, group_cols: list[str],
+                     count_col: str | None = None) -> DataFrame:
     """Left-join per-group statistics to ``df`` (null group values match each other).
 
     The statistics are checkpointed to the shared checkpoint folder, which computes
     them once and gives their exact size: they are broadcast when small, and
     otherwise joined with hot groups salted, so a group holding a large share of
-    the rows never lands in a single task.
+    the rows never lands in a single task. ``count_col``, when given, is a statistic
+    holding each group's number of ``df`` rows; hot groups are then read from it
+    instead of from a sample of ``df``. It is not attached to ``df``.
     """
     if not group_cols:
         # Overall statistics are a single row: attach its values as literals.
         row = stats.first()
         values = row.asDict() if row is not None else {c: None for c in stats.columns}
         fields = {f.name: f.dataType for f in stats.schema.fields}
-        return df.select("*", *[F.lit(values[c]).cast(fields[c]).alias(c) for c in stats.columns])
+        kept = [c for c in stats.columns if c != count_col]
+        return df.select("*", *[F.lit(values[c]).cast(fields[c]).alias(c) for c in kept])
     checkpoint_dir(df.sparkSession)
     frozen = stats.checkpoint(eager=True)
-    value_cols = [c for c in stats.columns if c not in group_cols]
-    return attach_columns(df, frozen, group_cols, value_cols, measure_bytes(frozen), null_safe=True)
+    value_cols = [c for c in stats.columns if c not in group_cols and c != count_col]
+    size = measure_bytes(frozen)
+    hot = None
+    if count_col is not None and not fits_broadcast(df.sparkSession, size):
+        hot = hot_keys_from_counts(frozen, group_cols, count_col)
+    return attach_columns(df, frozen.drop(*([count_col] if count_col else [])), group_cols, value_cols,
+                          size, null_safe=True, hot=hot)

@@ -35,8 +35,10 @@ def discrete_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
     ranked = ranked.withColumn("_before", F.col("_cum") - F.col("_w"))
     if group_cols:
         # One row per group, attached without sending a group's values to one task.
-        bounds = ranked.groupBy(*group_cols).agg(F.min("_before").alias("_start"), F.sum("_w").alias("_n"))
-        joined = join_group_stats(ranked, bounds, group_cols).select(
+        bounds = ranked.groupBy(*group_cols).agg(
+            F.min("_before").alias("_start"), F.sum("_w").alias("_n"), F.count(F.lit(1)).alias("_k")
+        )
+        joined = join_group_stats(ranked, bounds, group_cols, "_k").select(
             *group_cols, value_col, (F.col("_cum") - F.col("_start")).alias("_rank"), "_n",
         )
     else:

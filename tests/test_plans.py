@@ -217,7 +217,14 @@ def test_small_change_feed_leaves_lines_in_place(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10485760")
 
 
-def test_exact_percentiles_salt_a_hot_group(spark, tiny_broadcast):
+def test_exact_percentiles_salt_a_hot_group(spark, tiny_broadcast, monkeypatch):
+    from starledger.operators import lookup
+
+    def no_sample(*args, **kwargs):
+        raise AssertionError("sampled the values; the group counts are known")
+
+    # Group sizes are known from the bounds themselves, so no sample is taken.
+    monkeypatch.setattr(lookup, "hot_keys", no_sample)
     clean = clean_sales(jobs.lines(spark, _folder()))
     # A third of the lines move to one sub-category, so its distinct sales values dominate.
     third = F.pmod(F.xxhash64("Row_ID", "Product_Name"), F.lit(3)) == 0
