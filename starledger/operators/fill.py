@@ -15,8 +15,9 @@ from starledger.operators.quantiles import discrete_percentiles
 
 
 def _attach(df: DataFrame, stats: DataFrame, group_cols: list[str], value_col: str,
-            stat_col: str, flag_col: str) -> DataFrame:
-    out = join_group_stats(df, stats.select(*group_cols, stat_col), group_cols)
+            stat_col: str, flag_col: str, count_col: str | None = None) -> DataFrame:
+    extra = [count_col] if count_col else []
+    out = join_group_stats(df, stats.select(*group_cols, stat_col, *extra), group_cols, count_col)
     filled: Column = F.coalesce(F.col(value_col), F.col(stat_col))
     return out.select(
         *[filled.alias(c) if c == value_col else F.col(c) for c in df.columns],
@@ -44,10 +45,12 @@ def fill_with_constant(df: DataFrame, value_col: str, value, flag_col: str) -> D
 def fill_with_mean(df: DataFrame, group_cols: list[str], value_col: str, flag_col: str) -> DataFrame:
     """Replace nulls in ``value_col`` with the group's mean (kept in the column's type)."""
     dtype = df.schema[value_col].dataType
-    means = df.groupBy(*group_cols).agg(F.avg(value_col).cast(dtype).alias("_mean"))
-    if group_cols:
-        means = means.where(F.col("_mean").isNotNull())
-    return _attach(df, means, group_cols, value_col, "_mean", flag_col)
+    # Every group keeps its row count (a group without values gets a null mean, which
+    # fills nothing), so hot groups are known exactly without sampling ``df``.
+    means = df.groupBy(*group_cols).agg(
+        F.avg(value_col).cast(dtype).alias("_mean"), F.count(F.lit(1)).alias("_rows")
+    )
+    return _attach(df, means, group_cols, value_col, "_mean", flag_col, "_rows")
 
 
 def fill_with_mode(df: DataFrame, group_cols: list[str], value_col: str,

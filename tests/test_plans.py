@@ -258,3 +258,27 @@ def test_hot_keys_come_from_dimension_counts(spark, tiny_broadcast, monkeypatch)
     salted = fact_orders(clean, dims, "partial")
     assert "_salt" in _plan(salted)
     assert salted.count() > 0
+
+
+def test_salted_mean_fill_uses_group_counts(spark, tiny_broadcast, monkeypatch):
+    from starledger.operators import lookup
+    from starledger.operators.fill import fill_with_mean
+
+    clean = clean_sales(jobs.lines(spark, _folder()))
+    third = F.pmod(F.xxhash64("Row_ID", "Product_Name"), F.lit(3)) == 0
+    base = clean.select(
+        "Row_ID",
+        F.when(third, F.lit("Hot")).otherwise(F.col("Sub_Category")).alias("Sub_Category"),
+        F.when(F.pmod(F.col("Row_ID"), F.lit(5)) == 0, F.lit(None)).otherwise(F.col("Discount")).alias("Discount"),
+    )
+
+    def no_sample(*args, **kwargs):
+        raise AssertionError("sampled the lines; the group counts are known")
+
+    with monkeypatch.context() as m:
+        m.setattr(lookup, "hot_keys", no_sample)
+        salted = fill_with_mean(base, ["Sub_Category"], "Discount", "Discount_Filled")
+        assert "_salt" in _plan(salted)
+        salted_rows = rows_of_spark(salted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "104857600")
+    assert salted_rows == rows_of_spark(fill_with_mean(base, ["Sub_Category"], "Discount", "Discount_Filled"))
