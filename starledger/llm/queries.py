@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starledger.llm.embedding_dedup import near_duplicate_vectors
 from starledger.llm.superminhash import near_duplicate_groups
 from starledger.sources.storage import read_source
 
@@ -11,3 +12,8 @@ from starledger.sources.storage import read_source
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents say nearly the same, and the one of each group to keep."""
     return near_duplicate_groups(read_source(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Which embeddings of one label point almost the same way, and the one of each group to keep."""
+    return near_duplicate_vectors(read_source(spark, folder, "embeddings"))
