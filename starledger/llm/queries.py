@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starledger.llm.embedding_dedup import near_duplicate_vectors
+from starledger.llm.pivot_search import top_inner_products
 from starledger.llm.superminhash import near_duplicate_groups
 from starledger.sources.storage import read_source
 
@@ -17,3 +19,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Which embeddings of one label point almost the same way, and the one of each group to keep."""
     return near_duplicate_vectors(read_source(spark, folder, "embeddings"))
+
+
+def most_similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five closest other vectors of every fiftieth vector, by exact integer inner product."""
+    return top_inner_products(read_source(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
