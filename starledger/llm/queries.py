@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm.embedding_dedup import near_duplicate_vectors
 from starledger.llm.pivot_search import top_inner_products
+from starledger.llm.quality_model import ACCEPT, fit_quality, score_quality
+from starledger.llm.source_mix import mixed
 from starledger.llm.superminhash import near_duplicate_groups
-from starledger.sources.storage import read_source
+from starledger.llm.token_files import read_tokens, write_tokens
+from starledger.sources.storage import read_source, scratch_path
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +30,24 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def most_similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five closest other vectors of every fiftieth vector, by exact integer inner product."""
     return top_inner_products(read_source(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document's text is, by a model that never saw a fifth of the labelled documents."""
+    documents, labels = (read_source(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = fit_quality(documents, labels.where(~held_out))
+    return score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents with small sources repeated and large ones thinned out, shuffled."""
+    return mixed(read_source(spark, folder, "documents"))
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's token ids start in the corpus, how many they are, and their checksum."""
+    path = scratch_path(spark, "tokens")
+    write_tokens(read_source(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
+    return read_tokens(spark, path, lambda ids: zlib.crc32(ids.astype("<u4").tobytes())).withColumnRenamed("ids", "ids_crc32")
