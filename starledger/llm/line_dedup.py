@@ -48,12 +48,15 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     words match nothing, and lines of fewer than five words only their equals. Rows without doc_id
     come before all others; their lines are never returned.
     """
-    token, size = F.col("tokens"), F.size("tokens")
-    prefix = F.slice(F.sort_array(token), F.lit(1), size - _ceil(size * PART, WHOLE) + 1)
+    def start(tokens: Column) -> Column:
+        return F.slice(tokens, F.lit(1), F.size(tokens) - _ceil(F.size(tokens) * PART, WHOLE) + 1)
+
+    # Applied to the elements of an array of one, so that the tokens are made and sorted once.
+    sketch = F.transform(F.array(F.sort_array(line_tokens(F.col("words")))), lambda t: F.struct(
+        F.xxhash64(t).alias("key"), F.xxhash64(F.lit(1), t).alias("check"), start(t).alias("prefix")))
     lines = stored(
-        _lines(documents).select("doc_id", "line", line_tokens(F.col("words")).alias("tokens")).where("tokens is not null")
-        .select("doc_id", "line", F.xxhash64(F.sort_array(token)).alias("key"), F.xxhash64(F.lit(1), F.sort_array(token)).alias("check"), prefix.alias("prefix")),
-        "lines")
+        _lines(documents).where(F.trim(F.translate("words", "\t\r\f\v", "    ")) != "")
+        .select("doc_id", "line", F.inline(sketch)), "lines")
     at = F.struct("doc_id", "line")
     firsts = stored(lines.groupBy("key", "check").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("copies")), "firsts")
     hot = firsts.where("copies > 1").select("key", "check", "first")
@@ -73,16 +76,15 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
 def similar_sets(sets: DataFrame) -> DataFrame:
     """All pairs (a, b) of ``sets`` (id, tokens: distinct hashes) with a Jaccard similarity of 0.75 or more."""
-    spread = sets.select("id", F.explode("tokens").alias("token"))
-    counts = spread.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    ordered = stored(
-        spread.join(counts, "token").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("ranked"))
-        .select("id", F.size("ranked").alias("size"), F.col("ranked.token").alias("tokens"), F.col("ranked.n").alias("counts")), "ordered")
+    spread = sets.select("id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    # A token of a single set leads to no pair, so its place among the rarest is all that counts.
+    counts = spread.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ranked = stored(spread.join(counts, "token").groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("ranked")), "ranked")
 
     def starts(name: str, length: Column) -> DataFrame:
-        # Tokens of a single set lead to no pair.
-        return ordered.select(F.col("id").alias(name), F.col("size").alias(f"{name}_size"), "counts", F.posexplode(F.slice("tokens", F.lit(1), length)).alias(f"{name}_at", "token")).where(
-            F.element_at("counts", F.col(f"{name}_at") + 1) > 1).drop("counts")
+        at = F.col("size") - F.size("ranked") + F.col("at")
+        return ranked.select("id", "size", "ranked", F.posexplode("ranked.token").alias("at", "token")).where(at < length).select(
+            F.col("id").alias(name), F.col("size").alias(f"{name}_size"), at.alias(f"{name}_at"), "token")
 
     # The larger set is searched for with its longer start; of the smaller one a shorter start is enough.
     size, a, b = F.col("size"), F.col("a_size"), F.col("b_size")
@@ -90,8 +92,8 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     pairs = starts("a", size - _ceil(size * PART, WHOLE) + 1).join(starts("b", size - _ceil(size * 2 * PART, PART + WHOLE) + 1), "token").where(
         ((a > b) | ((a == b) & (F.col("a") > F.col("b")))) & (b * WHOLE >= a * PART)
         & (F.least(a - F.col("a_at"), b - F.col("b_at")) >= least - F.least("a_at", "b_at"))).select("a", "b").distinct()
-    both = pairs.join(ordered.select(F.col("id").alias("a"), F.col("tokens").alias("x")), "a").join(
-        ordered.select(F.col("id").alias("b"), F.col("tokens").alias("y")), "b")
+    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("x")), "a").join(
+        sets.select(F.col("id").alias("b"), F.col("tokens").alias("y")), "b")
     common = F.size(F.array_intersect("x", "y"))
     return both.where(common * WHOLE >= (F.size("x") + F.size("y") - common) * PART).select("a", "b")
 

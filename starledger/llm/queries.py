@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm.embedding_dedup import near_duplicate_vectors
+from starledger.llm.line_dedup import without_repeated_lines
+from starledger.llm.piece_sampling import encode_samples
 from starledger.llm.pivot_search import top_inner_products
 from starledger.llm.quality_model import ACCEPT, fit_quality, score_quality
 from starledger.llm.source_mix import mixed
@@ -51,3 +53,13 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     write_tokens(read_source(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
     return read_tokens(spark, path, lambda ids: zlib.crc32(ids.astype("<u4").tobytes())).withColumnRenamed("ids", "ids_crc32")
+
+
+def sampled_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Two different encodings of each document, drawn without replacement by their probability."""
+    return encode_samples(read_source(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without the lines that match an earlier line of the corpus."""
+    return without_repeated_lines(read_source(spark, folder, "documents"))
