@@ -103,50 +103,52 @@ class WordLattices:
         chars[chars == _SPACE] = _LITERAL
         chars[chars == ord(" ")] = _SPACE
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        self.first = np.cumsum(sizes) - sizes
-        self.left = np.repeat(self.first + sizes, sizes) - np.arange(len(chars))
-
-        nodes, states, edges = np.arange(len(chars)), np.zeros(len(chars), np.int64), []
+        begin, end = np.cumsum(sizes) - sizes, np.cumsum(sizes)
+        left = np.repeat(end, sizes) - np.arange(len(chars))
+        # Nodes nearest to their word's end get the smallest numbers, since the others build on their sums.
+        ordered = np.argsort(left, kind="stable")
+        number = np.empty(len(chars), np.int32)
+        number[ordered] = np.arange(len(chars))
+        self.first, self.end = number[begin], len(chars)
+
+        at, states, edges = np.arange(len(chars), dtype=np.int32), np.zeros(len(chars), np.int64), []
         for length in range(1, len(chars) + 1):
-            states = vocabulary.step(states, chars[nodes + length - 1])
-            nodes, states = nodes[states >= 0], states[states >= 0]
-            ends = vocabulary.ids[states] >= 0
-            edges.append((nodes[ends], np.full(ends.sum(), length, np.int32), vocabulary.ids[states[ends]], vocabulary.weights[states[ends]]))
+            states = vocabulary.step(states, chars[at + length - 1])
+            at, states = at[states >= 0], states[states >= 0]
+            piece = vocabulary.ids[states]
+            ends = piece >= 0
+            edges.append((at[ends], np.full(ends.sum(), length, np.int32), piece[ends], vocabulary.weights[states[ends]]))
             if length == 1:
-                other = np.setdiff1d(np.arange(len(chars)), nodes[ends], assume_unique=True)
+                other = np.ones(len(chars), bool)
+                other[at[ends]] = False
+                other = np.flatnonzero(other).astype(np.int32)
                 edges.append((other, np.ones(len(other), np.int32), -1 - chars[other].astype(np.int32), np.full(len(other), vocabulary.rare)))
-            more = self.left[nodes] > length
-            nodes, states = nodes[more], states[more]
-            if not len(nodes):
+            more = left[at] > length
+            at, states = at[more], states[more]
+            if not len(at):
                 break
-        node, self.length, self.piece, weight = map(np.concatenate, zip(*edges, strict=True))
-        # Nodes nearest to their word's end come first, since the others build on their sums.
-        order = np.argsort(self.left[node] << 32 | node)
-        node, weight = node[order], weight[order]
-        self.length, self.piece = self.length[order], self.piece[order]
-        starts = np.flatnonzero(np.diff(node, prepend=-1))
-        counts = np.diff(starts, append=len(node))
-        levels = np.flatnonzero(np.diff(self.left[node[starts]], prepend=0, append=np.iinfo(np.int64).max))
+        at, length, piece, weight = map(np.concatenate, zip(*edges, strict=True))
+        node = number[at]
+        order = np.argsort(node * np.int64(length.max(initial=0) + 1) - length)  # by node, long pieces first
+        self.node, self.piece, weight = node[order], piece[order], weight[order]
+        at, length = at[order], length[order]
+        self.to = np.where(length == left[at], np.int32(self.end), number[np.minimum(at + length, len(chars) - 1)])
+        counts = np.bincount(self.node, minlength=len(chars))
+        self.start = np.concatenate([[0], np.cumsum(counts)])
+        levels = np.flatnonzero(np.diff(left[ordered], prepend=0, append=np.iinfo(np.int64).max))
         total = np.zeros(len(chars) + 1)
-        ends_word = self.length == self.left[node]
-        target = np.where(ends_word, len(chars), node + self.length)
-        for a, b in zip(levels[:-1], levels[1:], strict=True):
-            low, high = starts[a], starts[b] if b < len(starts) else len(node)
-            weight[low:high] += total[target[low:high]]
-            at = starts[a:b] - low
-            top = np.maximum.reduceat(weight[low:high], at)
-            total[node[starts[a:b]]] = top + np.log(np.add.reduceat(np.exp(weight[low:high] - np.repeat(top, counts[a:b])), at))
-        order = np.argsort(node - 0.5 * np.exp(weight - total[node]))  # by node, the likeliest edge first
-        self.node, self.length, self.piece = node[order], self.length[order], self.piece[order]
-        self.chance = np.exp(weight[order] - total[self.node])
-        running = np.cumsum(self.chance)
-        self.start = np.searchsorted(self.node, np.arange(len(chars) + 1))
-        running -= np.repeat((running - self.chance)[self.start[:-1]], np.diff(self.start))
-        running[self.start[1:] - 1] = 1.0  # every node has an edge
-        self.running = running
-        alone = np.diff(self.start)[self.node] == 1
-        self.log_others = np.log(np.where(alone, 1.0, np.maximum(1 - self.chance, 1e-300)))
-        self.log_others[alone] = -np.inf
+        for a, b in zip(levels[:-1].tolist(), levels[1:].tolist(), strict=True):
+            low, high = self.start[a], self.start[b]
+            weight[low:high] += total[self.to[low:high]]
+            here = self.start[a:b] - low
+            top = np.maximum.reduceat(weight[low:high], here)
+            total[a:b] = top + np.log(np.add.reduceat(np.exp(weight[low:high] - np.repeat(top, counts[a:b])), here))
+        self.log_chance = weight - total[self.node]
+        self.chance = np.exp(self.log_chance)
+        self.running = np.cumsum(self.chance)
+        self.running -= np.repeat((self.running - self.chance)[self.start[:-1]], counts)
+        self.running[self.start[1:] - 1] = 1.0  # every node has an edge
+        self.alone = counts == 1
 
     def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw pieces from each node to its word's end: the index of the start, and the edge, of each piece."""
@@ -160,8 +162,9 @@ class WordLattices:
                 behind = behind[self.running[edge[behind]] <= draw[behind]]
             taken.append(edge)
             owner.append(who)
-            on = self.length[edge] < self.left[nodes]
-            who, seeds, nodes = who[on], seeds[on], (nodes + self.length[edge])[on]
+            nodes = self.to[edge]
+            on = nodes < self.end
+            who, seeds, nodes = who[on], seeds[on], nodes[on]
         return (np.concatenate(owner), np.concatenate(taken)) if taken else (who, who)
 
 
@@ -189,11 +192,13 @@ class _Cut:
         text = text_of[self.owner]
         self.bounds = np.searchsorted(text, np.arange(len(seeds) + 1))
         start = self.bounds[text]
-        logs = np.concatenate([[0.0], np.cumsum(np.log(lattices.chance[self.edge]))])
+        logs = np.concatenate([[0.0], np.cumsum(lattices.log_chance[self.edge])])
         self.total = logs[self.bounds[1:]] - logs[self.bounds[:-1]]
         self.before = logs[:-1] - logs[start]
         hashes = mix(seeds[text] + (np.arange(len(text)) - start).astype(np.uint64))
-        self.rest = noisy_maximum(self.before + lattices.log_others[self.edge], most[text], hashes)
+        others = np.log(np.maximum(1 - lattices.chance[self.edge], 1e-300))
+        others[lattices.alone[lattices.node[self.edge]]] = -np.inf
+        self.rest = noisy_maximum(self.before + others, most[text], hashes)
 
     def best_rest(self) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the largest value in ``rest`` and where it is."""
@@ -257,14 +262,14 @@ def sample_cuts(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary, k:
             edges.append(np.append(cut.edge[start:i], new))
             begun.append(i - start + 1)
             # What follows is drawn afresh: the rest of this word and all words after it.
-            ends.append((cut.owner[i], node + lattices.length[new] if lattices.length[new] < lattices.left[node] else -1))
+            ends.append((cut.owner[i], lattices.to[new]))
         rest = noisy_maximum(np.array(remaining), value[there], mix(rank_seeds[there]))
         for c, cut in enumerate(cuts):
             cut.rest[place[there][source[there] == c]] = rest[source[there] == c]
         word, node = np.array(ends).T
         fresh = np.arange(len(text_of)) > _spread(word, there, len(texts), len(text_of))[text_of]
-        starts = np.concatenate([word[node >= 0], np.flatnonzero(fresh)])
-        owner, edge = lattices.walk(np.concatenate([node[node >= 0], first[fresh]]), mix(word_seeds[starts] + np.uint64(len(cuts))))
+        starts = np.concatenate([word[node < lattices.end], np.flatnonzero(fresh)])
+        owner, edge = lattices.walk(np.concatenate([node[node < lattices.end], first[fresh]]), mix(word_seeds[starts] + np.uint64(len(cuts))))
         cut = _Cut(lattices, np.concatenate([*owners, starts[owner]]), np.concatenate([*edges, edge]), text_of, rank_seeds, value)
         kept = np.zeros(len(cut.rest) + 1, np.int64)
         np.add.at(kept, cut.bounds[there], 1)

@@ -28,7 +28,7 @@ END_ID = 2
 TRAIN_TEXTS, TRAIN_CHARS, DICTIONARY_BYTES = 2000, 4000, 64 << 10
 SHARD_BYTES = 4 << 20
 # Words whose ids a task remembers.
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 300_000
 
 _SHARD = ("part int, before long, tokens long, first_id long, last_id long, width int, dictionary string, "
           "doc_ids binary, n_tokens binary, ends binary, payload binary")
