@@ -13,6 +13,7 @@ from starledger.llm.line_dedup import without_repeated_lines
 from starledger.llm.piece_sampling import encode_samples
 from starledger.llm.pivot_search import top_inner_products
 from starledger.llm.quality_model import ACCEPT, fit_quality, score_quality
+from starledger.llm.repeated_bytes import without_repeated_bytes
 from starledger.llm.source_mix import mixed
 from starledger.llm.superminhash import near_duplicate_groups
 from starledger.llm.token_files import read_tokens, write_tokens
@@ -63,3 +64,8 @@ def sampled_encodings(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without the lines that match an earlier line of the corpus."""
     return without_repeated_lines(read_source(spark, folder, "documents"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left once every 100-byte string that the corpus holds already is cut out."""
+    return without_repeated_bytes(read_source(spark, folder, "documents"))
