@@ -1,30 +1,41 @@
-"""Removing byte strings that the corpus holds already.
+"""Removing byte strings that the corpus holds already, by sorting suffixes.
 
-Every 100-byte string that also starts earlier is cut out. Comparing all of them would move each byte
-of the corpus a hundred times, so strings meet through anchors: of the 50-byte grams inside a string,
-the one with the smallest hash. Equal strings have equal anchors in equal places, neighbouring strings
-mostly share one, and an anchor that occurs once rules out all its strings. The surroundings of the
-other anchors are sorted by anchor and place; there each string is compared with all earlier ones.
+Every 100-byte string that also starts earlier is cut out. Equal strings begin equal suffixes, so they
+are neighbours once suffixes are sorted. Sorting the suffix at every byte would move the corpus a
+hundred times, so only some are sorted: of the 50-byte grams inside a string, the one with the smallest
+hash is its anchor. Equal strings have equal anchors in equal places, neighbouring strings mostly share
+one, and anchors that occur once are left out.
+
+The rest is a distributed merge sort. Each task sorts the suffixes at its anchors and sends them as
+front-coded runs, in which a suffix is written without what it has in common with the one before. The
+runs are merged by loser trees that know these common prefixes and never compare them again. Suffixes
+with the first 50 bytes in common are one group of the result, within which strings are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.llm.frames import SLICE_BYTES, mix, stored, text_slices
+from starledger.llm.frames import mix, stored, text_slices
 
 LENGTH, GRAM = 100, 50
-# Slots of the filter for anchors that occur twice, one bit each: 16 MB at any size of the corpus.
-_SLOTS = 1 << 27
+# Suffixes that a task sorts at once, and groups of runs to merge for each shuffle partition.
+RUN, PARTS = 300_000, 8
 _PLACE = np.uint64((1 << 30) - 1)
 _BYTES = mix(np.arange(256, dtype=np.uint64))
 _ODD = np.uint64(0x9FB21C651E98DF25)
+# A suffix in a run: bytes shared with the one before, further bytes, bytes before the anchor, and where those start.
+_ENTRY = np.dtype([("common", "u1"), ("rest", "u1"), ("left", "u1"), ("doc_id", "<i8"), ("start", "<i8")])
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -42,21 +53,16 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return _joined(h[: len(h) - GRAM + size], h[GRAM - size :])
 
 
-def string_hashes(data: np.ndarray) -> np.ndarray:
-    grams = gram_hashes(data)
-    return _joined(grams[:-GRAM], grams[GRAM:])
-
-
-def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """The anchors of all 100-byte strings of some texts.
 
-    Returns the texts' bytes in a row and, for each anchor, its hash, its text, and the first and
-    last place in the row at which a string with this anchor starts.
+    Returns for each anchor its hash, its text, its place there, and the first and last place at
+    which a string with this anchor starts.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     none = np.empty(0, np.int64)
     if len(data) < LENGTH:
-        return data, none.astype(np.uint64), none, none, none
+        return none.astype(np.uint64), none, none, none, none
     grams = gram_hashes(data)
     # The smallest hash of 51 neighbours, the leftmost of equal ones, with its place in the low bits.
     least, size = grams & ~_PLACE | np.arange(len(grams), dtype=np.uint64), 1
@@ -70,61 +76,197 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     at = (least[valid] & _PLACE).astype(np.int64)
     new = np.flatnonzero(np.diff(at, prepend=-1) | np.diff(text[valid], prepend=-1))
     first, last = valid[new], valid[np.append(new[1:], len(valid))[: len(new)] - 1]
-    return data, grams[at[new]], text[first], first, last
+    begin = (ends - [len(t) for t in texts])[text[first]]
+    return grams[at[new]], text[first], at[new] - begin, first - begin, last - begin
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in text_slices(batches):
-        found, n = np.unique(anchors(texts)[1], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["anchor", "n"])
+def _spots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All anchors. Of those that occur again in a slice, one keeps its hash; the others are dealt out at random."""
+    for batch, texts in text_slices(batches):
+        anchor, text, at, first, last = anchors(texts)
+        _, one, which, n = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
+        spare = np.ones(len(anchor), bool)
+        spare[one] = False
+        anchor[spare] = mix(anchor[spare] + np.flatnonzero(spare).astype(np.uint64))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(anchor.view(np.int64)), pa.array(n[which] > 1), batch.column("doc_id").take(pa.array(text)), pa.array(first << 14 | (last - first) << 7 | (at - first))],
+            names=["anchor", "again", "doc_id", "spot"])
 
 
-def _surroundings(bits: np.ndarray):
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The strings around each anchor that may occur twice, as one piece of text."""
+def _packed(documents: DataFrame) -> DataFrame:
+    """doc_id and compressed text, which is moved to where it is needed."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor().compress
         for batch, texts in text_slices(batches):
-            data, anchor, text, first, last = anchors(texts)
-            slot = (anchor % np.uint64(_SLOTS)).astype(np.int64)
-            again = np.flatnonzero(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
-            begin = np.cumsum([0, *map(len, texts)])[text[again]]
-            whole = data.tobytes()
-            around = [whole[a : b + LENGTH] for a, b in zip(first[again].tolist(), last[again].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor[again].view(np.int64)), batch.column("doc_id").take(pa.array(text[again])), pa.array(first[again] - begin), pa.array(around, pa.binary())],
-                names=["anchor", "doc_id", "start", "around"])
-
-    return cut
-
-
-def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Starts of strings that occurred before, from rows sorted by anchor, doc_id and start."""
-    open_anchor, seen = None, np.empty(0, np.uint64)
-    for batch in batches:
-        for low in range(0, len(batch), SLICE_BYTES // LENGTH // 4):
-            rows = batch.slice(low, SLICE_BYTES // LENGTH // 4)
-            around = rows.column("around").to_pylist()
-            anchor = rows.column("anchor").to_numpy()
-            sizes = np.array([len(a) for a in around])
-            hashes = string_hashes(np.frombuffer(b"".join(around), np.uint8))
-            row = np.repeat(np.arange(len(around)), sizes - LENGTH + 1)
-            offset = np.arange(len(row)) - np.repeat(np.cumsum(sizes - LENGTH + 1) - (sizes - LENGTH + 1), sizes - LENGTH + 1)
-            hashes = hashes[(np.cumsum(sizes) - sizes)[row] + offset]
-            # Strings are compared within their anchor only; the last anchor may go on in the next rows.
-            group = np.cumsum(np.diff(anchor, prepend=anchor[0]) != 0)[row]
-            known = seen if open_anchor == anchor[0] else seen[:0]
-            every, groups = np.concatenate([known, hashes]), np.concatenate([np.zeros(len(known), np.int64), group])
-            order = np.lexsort((every, groups))
-            same = (np.diff(every[order], prepend=0) == 0) & (np.diff(groups[order], prepend=-1) == 0)
-            again = np.empty(len(every), bool)
-            again[order] = same
-            open_anchor, seen = anchor[-1], every[(groups == groups[-1]) & ~again]
-            hit = np.flatnonzero(again[len(known) :])
-            # Neighbouring starts of one row make one range.
-            new = np.flatnonzero((np.diff(hit, prepend=-2) != 1) | (np.diff(row[hit], prepend=-1) != 0))
-            first, last = hit[new], hit[np.append(new[1:], len(hit))[: len(new)] - 1]
-            start = rows.column("start").to_numpy()[row[first]]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id").take(pa.array(row[first])), pa.array(start + offset[first]), pa.array(start + offset[last] + LENGTH)], names=["doc_id", "low", "high"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(compress, texts), pa.binary())], names=["doc_id", "packed"])
+
+    return documents.select("doc_id", "text").mapInArrow(pack, "doc_id long, packed binary")
+
+
+def _ranges(found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Join overlapping (doc_id, low, high)."""
+    last = None
+    for doc_id, low, high in sorted(found):
+        if last and last[0] == doc_id and low <= last[2]:
+            last = doc_id, last[1], max(high, last[2])
+        else:
+            if last:
+                yield last
+            last = doc_id, low, high
+    if last:
+        yield last
+
+
+def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
+    """How many first bytes two strings have in common, if it is at least ``known``."""
+    n = min(len(a), len(b))
+    return n - ((int.from_bytes(a[known:n]) ^ int.from_bytes(b[known:n])).bit_length() + 7) // 8
+
+
+def write_run(suffixes: list[tuple[bytes, bytes, int, int]]) -> tuple[bytes, bytes]:
+    """Front-code sorted (suffix, bytes before it, doc_id, start of those): entries and contents."""
+    entries, contents, before = [], [], b""
+    for suffix, left, doc_id, start in suffixes:
+        common = shared_prefix(before, suffix)
+        entries.append((common, len(suffix) - common, len(left), doc_id, start))
+        contents += suffix[common:], left
+        before = suffix
+    return np.array(entries, _ENTRY).tobytes(), b"".join(contents)
+
+
+def read_run(entries: bytes, contents: bytes) -> Iterator[tuple[int, bytes, bytes, int, int]]:
+    """The suffixes of a run, each after the number of bytes that it shares with the one before."""
+    at, suffix = 0, b""
+    for common, rest, left, doc_id, start in np.frombuffer(entries, _ENTRY).tolist():
+        suffix = suffix[:common] + contents[at : at + rest]
+        at += rest + left
+        yield common, suffix, contents[at - left : at], doc_id, start
+
+
+def merge_runs(runs: list[Iterator[tuple]]) -> Iterator[tuple[int, tuple]]:
+    """Merge runs by a loser tree: each suffix, after the number of bytes that it shares with the one before.
+
+    All suffixes in the tree carry what they share with the last winner. Who shares more comes first;
+    only between equals are bytes compared, and only those behind the shared ones.
+    """
+    done = (-1, b"", b"", 0, 0)
+    losers: list = [None] * len(runs)
+
+    def play(common: int, entry: tuple, run: int) -> tuple:
+        """Go up from a run's leaf; losers stay where they lost."""
+        node = (run + len(runs)) // 2
+        while node:
+            other = losers[node]
+            if other is None:  # the tree is being filled
+                losers[node] = common, entry, run
+                return ()
+            if other[0] > common:
+                losers[node], (common, entry, run) = (common, entry, run), other
+            elif other[0] == common >= 0:
+                a, b = entry[1], other[1][1]
+                both = shared_prefix(a, b, common)
+                if b[both:] < a[both:]:
+                    losers[node], (common, entry, run) = (both, entry, run), other
+                else:
+                    losers[node] = both, other[1], other[2]
+            node //= 2
+        return common, entry, run
+
+    winner: tuple = ()
+    for i, run in enumerate(runs):
+        first = next(run, done)
+        winner = play(min(first[0], 0), first, i) or winner
+    while winner and winner[0] >= 0:
+        common, entry, i = winner
+        yield common, entry
+        following = next(runs[i], done)
+        winner = play(following[0], following, i)
+
+
+def _runs(parts: int):
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sort the suffixes at anchors into one run for each part. Of equal surroundings, only the first are sent."""
+        decompress = zstandard.ZstdDecompressor().decompress
+        found: list[tuple[bytes, bytes, int, int]] = []
+
+        def sorted_out() -> pa.RecordBatch:
+            found.sort()
+            kept, again = [[] for _ in range(parts)], []
+            for (suffix, left), copies in groupby(found, itemgetter(0, 1)):
+                first = next(copies)
+                kept[crc32(suffix[:GRAM]) % parts].append(first)
+                again += ((c[2], c[3], c[3] + len(left) + len(suffix)) for c in copies if c[2:] != first[2:])
+            rows = [(i, *write_run(run)) for i, run in enumerate(kept) if run]
+            rows.append((crc32(repr(found[0][2:]).encode()) % parts, np.array(list(_ranges(again)), "<i8").tobytes(), None))
+            found.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)],
+                                              names=["part", "entries", "contents"])
+
+        for batch in batches:
+            for doc_id, packed, spots in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "packed", "spots")), strict=True):
+                text = decompress(packed)
+                for spot in spots:
+                    first = spot >> 14
+                    at = first + (spot & 127)
+                    end = first + (spot >> 7 & 127) + LENGTH
+                    if end <= len(text):  # always so, unless texts share a doc_id
+                        found.append((text[at:end], text[first:at], doc_id, first))
+                if len(found) >= RUN:
+                    yield sorted_out()
+        if found:
+            yield sorted_out()
+
+    return sort
+
+
+def _again(group: list[tuple]) -> Iterator[tuple[int, int, int]]:
+    """Ranges of the strings that started earlier, from all surroundings of one anchor."""
+    known, seen, later = set(), set(), []
+    place = None
+    for _, suffix, left, doc_id, start in sorted(group, key=itemgetter(3, 4)):
+        if place == (doc_id, start):
+            continue
+        place, around = (doc_id, start), left + suffix
+        if around in known:
+            yield doc_id, start, start + len(around)
+            continue
+        if known:  # only different surroundings are cut into strings
+            seen.update(x[i : i + LENGTH] for x in later for i in range(len(x) - LENGTH + 1))
+            later = []
+            yield from ((doc_id, start + i, start + i + LENGTH) for i in range(len(around) - LENGTH + 1) if around[i : i + LENGTH] in seen)
+        known.add(around)
+        later.append(around)
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the runs of each part, which follow each other, and return the ranges of repeated strings."""
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*(batch.column(c).to_pylist() for c in ("part", "entries", "contents")), strict=True)
+
+    def written(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
+        table = np.array(list(_ranges(found)), np.int64).reshape(-1, 3)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in table.T], names=["doc_id", "low", "high"])
+
+    for _, part in groupby(rows(), itemgetter(0)):
+        runs, found, group = [], [], []
+        for _, entries, contents in part:
+            if contents is None:
+                found += map(tuple, np.frombuffer(entries, "<i8").reshape(-1, 3).tolist())
+            else:
+                runs.append(read_run(entries, contents))
+        for common, entry in merge_runs(runs):
+            if common < GRAM:
+                if len(group) > 1:
+                    found += _ranges(list(_again(group)))
+                group = []
+            group.append(entry)
+            if len(found) > RUN:
+                yield written(found)
+                found = []
+        if len(group) > 1:
+            found += _again(group)
+        yield written(found)
 
 
 def repeated_ranges(documents: DataFrame) -> DataFrame:
@@ -133,15 +275,13 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     Ranges of one document may overlap. Earlier means a smaller doc_id, or the same document and
     an earlier start. Rows without doc_id are left out; those that share one count as one document.
     """
-    texts = documents.where("doc_id is not null").select("doc_id", "text")
-    slot = F.pmod(F.col("anchor"), F.lit(_SLOTS))
-    twice = texts.mapInArrow(_count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-    words = twice.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(anchor, {_SLOTS}) % 64 as int))")).alias("bits")).toPandas()
-    bits = np.zeros(_SLOTS // 64, "<i8")
-    bits[words["word"]] = words["bits"]
-    order = ["anchor", "doc_id", "start"]
-    around = texts.mapInArrow(_surroundings(bits.view(np.uint8)), "anchor long, doc_id long, start long, around binary")
-    return stored(around.repartition("anchor").sortWithinPartitions(*order).mapInArrow(_repeats, "doc_id long, low long, high long"), "repeats")
+    texts = documents.where("doc_id is not null and length(text) > 0")
+    spots = texts.select("doc_id", "text").mapInArrow(_spots, "anchor long, again boolean, doc_id long, spot long")
+    repeated = spots.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor"))).where("again or n > 1")
+    by_document = repeated.groupBy("doc_id").agg(F.collect_list("spot").alias("spots"))
+    parts = PARTS * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = by_document.join(_packed(texts), "doc_id").select("doc_id", "packed", "spots").mapInArrow(_runs(parts), "part int, entries binary, contents binary")
+    return stored(runs.repartition("part").sortWithinPartitions("part").mapInArrow(_merge, "doc_id long, low long, high long"), "repeats")
 
 
 def without_repeated_bytes(documents: DataFrame) -> DataFrame:
@@ -154,9 +294,11 @@ def without_repeated_bytes(documents: DataFrame) -> DataFrame:
     ranges = repeated_ranges(documents).groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches):
+        decompress = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
             rows = []
-            for doc_id, text, found in zip(batch.column("doc_id").to_pylist(), texts, batch.column("ranges").to_pylist(), strict=True):
+            for doc_id, packed, found in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "packed", "ranges")), strict=True):
+                text = decompress(packed)
                 kept, at, spans = [], 0, 0
                 for r in sorted(found or [], key=lambda r: r["low"]):
                     if r["low"] > at or not spans:
@@ -170,5 +312,5 @@ def without_repeated_bytes(documents: DataFrame) -> DataFrame:
             kinds = [*[pa.int64()] * 4, pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
-    return documents.select("doc_id", "text").join(ranges, "doc_id", "left").mapInArrow(
+    return _packed(documents).join(ranges, "doc_id", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
