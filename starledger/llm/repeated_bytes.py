@@ -124,18 +124,20 @@ def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
 
 
 def write_run(suffixes: list[tuple[bytes, bytes, int, int]]) -> tuple[bytes, bytes]:
-    """Front-code sorted (suffix, bytes before it, doc_id, start of those): entries and contents."""
+    """Front-code sorted (suffix, bytes before it, doc_id, start of those): entries and contents, compressed."""
     entries, contents, before = [], [], b""
     for suffix, left, doc_id, start in suffixes:
         common = shared_prefix(before, suffix)
         entries.append((common, len(suffix) - common, len(left), doc_id, start))
         contents += suffix[common:], left
         before = suffix
-    return np.array(entries, _ENTRY).tobytes(), b"".join(contents)
+    compress = zstandard.ZstdCompressor().compress
+    return compress(np.array(entries, _ENTRY).tobytes()), compress(b"".join(contents))
 
 
 def read_run(entries: bytes, contents: bytes) -> Iterator[tuple[int, bytes, bytes, int, int]]:
     """The suffixes of a run, each after the number of bytes that it shares with the one before."""
+    entries, contents = map(zstandard.ZstdDecompressor().decompress, (entries, contents))
     at, suffix = 0, b""
     for common, rest, left, doc_id, start in np.frombuffer(entries, _ENTRY).tolist():
         suffix = suffix[:common] + contents[at : at + rest]
