@@ -70,32 +70,42 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     by_document = wanted.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
     texts = documents.select("doc_id", "text").join(by_document, "doc_id")
     chosen = texts.select("doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line", "words")).where(F.array_contains("wanted", F.col("line")))
-    similar = stored(similar_sets(stored(chosen.select(at.alias("id"), line_tokens(F.col("words")).alias("tokens")), "sets")), "similar")
-    return copies.union(similar.select(F.greatest("a", "b").alias("id")).select("id.*")).where("doc_id is not null").distinct()
+    similar = similar_to_earlier(stored(chosen.select(at.alias("id"), line_tokens(F.col("words")).alias("tokens")), "sets"))
+    return copies.union(similar.select("id.*")).where("doc_id is not null").distinct()
 
 
-def similar_sets(sets: DataFrame) -> DataFrame:
-    """All pairs (a, b) of ``sets`` (id, tokens: distinct hashes) with a Jaccard similarity of 0.75 or more."""
+def similar_to_earlier(sets: DataFrame) -> DataFrame:
+    """The ids of ``sets`` (id, tokens: distinct hashes) that have a Jaccard similarity of 0.75 or more with a smaller id.
+
+    Each set is first compared with the smallest id at each of its rare tokens. That settles most of
+    a group of near copies; only sets that are still open are compared with all others.
+    """
     spread = sets.select("id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     # A token of a single set leads to no pair, so its place among the rarest is all that counts.
     counts = spread.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    ranked = stored(spread.join(counts, "token").groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("ranked")), "ranked")
-
-    def starts(name: str, length: Column) -> DataFrame:
-        at = F.col("size") - F.size("ranked") + F.col("at")
-        return ranked.select("id", "size", "ranked", F.posexplode("ranked.token").alias("at", "token")).where(at < length).select(
-            F.col("id").alias(name), F.col("size").alias(f"{name}_size"), at.alias(f"{name}_at"), "token")
-
-    # The larger set is searched for with its longer start; of the smaller one a shorter start is enough.
-    size, a, b = F.col("size"), F.col("a_size"), F.col("b_size")
-    least = _ceil((a + b) * PART, PART + WHOLE)
-    pairs = starts("a", size - _ceil(size * PART, WHOLE) + 1).join(starts("b", size - _ceil(size * 2 * PART, PART + WHOLE) + 1), "token").where(
-        ((a > b) | ((a == b) & (F.col("a") > F.col("b")))) & (b * WHOLE >= a * PART)
-        & (F.least(a - F.col("a_at"), b - F.col("b_at")) >= least - F.least("a_at", "b_at"))).select("a", "b").distinct()
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("x")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("tokens").alias("y")), "b")
-    common = F.size(F.array_intersect("x", "y"))
-    return both.where(common * WHOLE >= (F.size("x") + F.size("y") - common) * PART).select("a", "b")
+    ranked = spread.join(counts, "token").groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("ranked"))
+    at = F.col("size") - F.size("ranked") + F.col("at")
+    starts = stored(
+        ranked.select("id", "size", "ranked", F.posexplode("ranked.token").alias("at", "token")).select("id", "size", at.alias("at"), "token")
+        .where(F.col("at") < F.col("size") - _ceil(F.col("size") * PART, WHOLE) + 1), "starts")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """The ids of those pairs (id, size, at and the same of an earlier set) that are similar as whole sets."""
+        size, other = F.col("size"), F.col("other_size")
+        least = _ceil((size + other) * PART, PART + WHOLE)
+        near = pairs.where((size * WHOLE >= other * PART) & (other * WHOLE >= size * PART) & (
+            F.least(size - F.col("at"), other - F.col("other_at")) >= least - F.least("at", "other_at"))).select("id", "other").distinct()
+        both = near.join(sets.select("id", F.col("tokens").alias("x")), "id").join(
+            sets.select(F.col("id").alias("other"), F.col("tokens").alias("y")), "other")
+        common = F.size(F.array_intersect("x", "y"))
+        return both.where(common * WHOLE >= (F.size("x") + F.size("y") - common) * PART).select("id").distinct()
+
+    first = starts.groupBy("token").agg(F.min(F.struct("id", "size", "at")).alias("first")).select(
+        "token", F.col("first.id").alias("other"), F.col("first.size").alias("other_size"), F.col("first.at").alias("other_at"))
+    settled = stored(similar(starts.join(first, "token").where("other < id")), "settled")
+    earlier = starts.select("token", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("at").alias("other_at"))
+    still_open = starts.join(settled, "id", "left_anti")
+    return settled.union(similar(still_open.join(earlier, "token").where("other < id")))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
