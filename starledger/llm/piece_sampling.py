@@ -111,7 +111,8 @@ class WordLattices:
         number[ordered] = np.arange(len(chars))
         self.first, self.end = number[begin], len(chars)
 
-        at, states, edges = np.arange(len(chars), dtype=np.int32), np.zeros(len(chars), np.int64), []
+        at, states = np.arange(len(chars), dtype=np.int32), np.zeros(len(chars), np.int64)
+        edges = [(at[:0], at[:0], at[:0], np.empty(0))]  # there may be no word at all
         for length in range(1, len(chars) + 1):
             states = vocabulary.step(states, chars[at + length - 1])
             at, states = at[states >= 0], states[states >= 0]

@@ -24,7 +24,8 @@ PIVOTS = 64
 # Vectors of one annulus, queries that are searched together, and annuli that one task searches for them.
 ANNULUS, QUERIES, ANNULI = 1024, 2048, 32
 SCALE = 256
-_NONE = np.iinfo(np.int64).min
+# Below every score; its negative is a number as well.
+_NONE = np.iinfo(np.int64).min + 1
 
 
 def _distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
