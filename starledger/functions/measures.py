@@ -18,20 +18,6 @@ def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def money_total(c: str | Column) -> Column:
-    """Sum of a money column, null when every input is null."""
-    return F.sum(_c(c)).cast(MONEY_TOTAL)
-
-
-def count_lines(c: str | Column = "Row_ID") -> Column:
-    """Number of non-null values (line count)."""
-    return F.count(_c(c)).cast("bigint")
-
-
-def unit_total(c: str | Column = "Quantity") -> Column:
-    return F.sum(_c(c)).cast("bigint")
-
-
 def pct_ratio(numerator: str | Column, denominator: str | Column, places: int = 2,
               out_type: str = PERCENT) -> Column:
     """round(numerator * 100 / denominator, places), null when the denominator is 0 or null."""

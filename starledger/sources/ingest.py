@@ -58,16 +58,17 @@ def format_columns(df: DataFrame, date_format: str = EXPORT_DATE_FORMAT) -> Data
 
 
 def read_sales_file(spark: SparkSession, path: str, fmt: str = "csv",
-                    date_format: str = EXPORT_DATE_FORMAT) -> DataFrame:
+                    date_format: str = EXPORT_DATE_FORMAT, multi_line: bool = False) -> DataFrame:
     """Read an exported sales file as a typed source table.
 
     CSV files need a header row; fields may be quoted with '"' and a quote inside a
-    field is doubled (``"Desk, 48"" wide"``). Outer spaces inside cells are kept. Parquet files are read as they are and
-    then formatted the same way.
+    field is doubled (``"Desk, 48"" wide"``). Outer spaces inside cells are kept. Only
+    with ``multi_line`` may cells hold line breaks; each file is then read by a single task. Parquet
+    files are read as they are and then formatted the same way.
     """
     if fmt == "csv":
         raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-               .option("multiLine", True).option("inferSchema", False)
+               .option("multiLine", multi_line).option("inferSchema", False)
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .csv(path))
     elif fmt == "parquet":

@@ -37,6 +37,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder; errors of the storage are raised."""
+    fs, p = _hadoop_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def claim_folder(spark: SparkSession, path: str) -> None:
     """Mark ``path`` as written by this library, or raise if it exists without the mark.
 
