@@ -10,6 +10,8 @@ similarity of the others is computed on whole sets.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from starledger.llm.frames import stored
 WIDTH = 5
 # Similarity as a fraction of whole numbers, so that bounds are exact.
 PART, WHOLE = 3, 4
+# Comparisons with one earlier line per token before those with all; the result doesn't depend on it.
+ROUNDS = 3
 
 
 def line_tokens(line: Column) -> Column:
@@ -77,8 +81,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 def similar_to_earlier(sets: DataFrame) -> DataFrame:
     """The ids of ``sets`` (id, tokens: distinct hashes) that have a Jaccard similarity of 0.75 or more with a smaller id.
 
-    Each set is first compared with the smallest id at each of its rare tokens. That settles most of
-    a group of near copies; only sets that are still open are compared with all others.
+    Each set is first compared with the smallest id at each of its rare tokens, then those that are
+    still open with the smallest open one, and so on. That settles most of a group of near copies;
+    only what is left after a few rounds is compared with all others.
     """
     spread = sets.select("id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     # A token of a single set leads to no pair, so its place among the rarest is all that counts.
@@ -100,12 +105,14 @@ def similar_to_earlier(sets: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("x", "y"))
         return both.where(common * WHOLE >= (F.size("x") + F.size("y") - common) * PART).select("id").distinct()
 
-    first = starts.groupBy("token").agg(F.min(F.struct("id", "size", "at")).alias("first")).select(
-        "token", F.col("first.id").alias("other"), F.col("first.size").alias("other_size"), F.col("first.at").alias("other_at"))
-    settled = stored(similar(starts.join(first, "token").where("other < id")), "settled")
+    settled, still_open = [], starts
+    for _ in range(ROUNDS):
+        first = still_open.groupBy("token").agg(F.min(F.struct("id", "size", "at")).alias("first")).select(
+            "token", F.col("first.id").alias("other"), F.col("first.size").alias("other_size"), F.col("first.at").alias("other_at"))
+        settled.append(stored(similar(still_open.join(first, "token").where("other < id")), "settled"))
+        still_open = still_open.join(settled[-1], "id", "left_anti")
     earlier = starts.select("token", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("at").alias("other_at"))
-    still_open = starts.join(settled, "id", "left_anti")
-    return settled.union(similar(still_open.join(earlier, "token").where("other < id")))
+    return reduce(DataFrame.union, settled, similar(still_open.join(earlier, "token").where("other < id")))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
