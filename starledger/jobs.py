@@ -439,3 +439,13 @@ def full_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -
     )
 
 
+def lines_with_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every booked line with the data of its account; lines of unknown accounts stay, with nulls.
+
+    One account may hold a third of all lines: adaptive execution splits its share of the join, which
+    needs no salting since the register has each account once.
+    """
+    accounts = read_source(spark, folder, "accounts").withColumn("Account_Found", F.lit(True))
+    return read_source(spark, folder, "account_lines").join(accounts, "Account_ID", "left").select(
+        "Line_ID", "Account_ID", "Order_Date", "Sales", F.coalesce("Account_Found", F.lit(False)).alias("Account_Found"),
+        "Account_Name", "Segment", "Street", "City", "State", "Country", "Opened_On")
