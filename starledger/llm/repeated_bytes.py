@@ -10,12 +10,16 @@ The rest is a distributed merge sort. Each task sorts the suffixes at its anchor
 front-coded runs, in which a suffix is written without what it has in common with the one before. The
 runs are merged by loser trees that know these common prefixes and never compare them again. Suffixes
 with the first 50 bytes in common are one group of the result, within which strings are compared.
+
+Where a passage begins or ends that many documents share, an anchor has as many surroundings as there
+are documents. Such groups are never formed: the 100-byte strings around very common anchors are dealt
+out by their digests, each task sending a string once, and the first of equal digests stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
+from hashlib import blake2b, sha256
 from itertools import groupby
 from operator import itemgetter
 from zlib import crc32
@@ -29,8 +33,10 @@ from pyspark.sql import functions as F
 from starledger.llm.frames import mix, stored, text_slices
 
 LENGTH, GRAM = 100, 50
-# Suffixes that a task sorts at once, and groups of runs to merge for each shuffle partition.
-RUN, PARTS = 300_000, 8
+# Suffixes that a task sorts at once, and those whose runs are merged at once.
+RUN, PART = 300_000, 25_000
+# The most occurrences of an anchor whose surroundings are compared in one place, and those of commoner ones that a task cuts up at once.
+COMMON, CUT = 10_000, 20_000
 _PLACE = np.uint64((1 << 30) - 1)
 _BYTES = mix(np.arange(256, dtype=np.uint64))
 _ODD = np.uint64(0x9FB21C651E98DF25)
@@ -81,16 +87,15 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
 
 
 def _spots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All anchors. Of those that occur again in a slice, one keeps its hash; the others are dealt out at random."""
+    """All anchors, with their number in a slice. One of equal ones there has ``deal`` 0; the others are dealt out at random."""
     for batch, texts in text_slices(batches):
         anchor, text, at, first, last = anchors(texts)
         _, one, which, n = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
-        spare = np.ones(len(anchor), bool)
-        spare[one] = False
-        anchor[spare] = mix(anchor[spare] + np.flatnonzero(spare).astype(np.uint64))
+        deal = (mix(anchor + np.arange(len(anchor), dtype=np.uint64)) >> np.uint64(49)).astype(np.int32) + 1
+        deal[one] = 0
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor.view(np.int64)), pa.array(n[which] > 1), batch.column("doc_id").take(pa.array(text)), pa.array(first << 14 | (last - first) << 7 | (at - first))],
-            names=["anchor", "again", "doc_id", "spot"])
+            [pa.array(anchor.view(np.int64)), pa.array(deal, pa.int32()), pa.array(n[which]), batch.column("doc_id").take(pa.array(text)), pa.array(first << 14 | (last - first) << 7 | (at - first))],
+            names=["anchor", "deal", "copies", "doc_id", "spot"])
 
 
 def _packed(documents: DataFrame) -> DataFrame:
@@ -185,22 +190,57 @@ def merge_runs(runs: list[Iterator[tuple]]) -> Iterator[tuple[int, tuple]]:
         winner = play(following[0], following, i)
 
 
+def first_strings(strings: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """Of strings, given as rows of two halves of a digest, doc_id and start, the first of equal ones, and the ranges of the others."""
+    strings = strings[np.lexsort(strings.T[::-1])]
+    new = np.ones(len(strings), bool)
+    new[1:] = (strings[1:, :2] != strings[:-1, :2]).any(axis=1)
+    firsts = strings[new]
+    later = (strings[:, 2:] != firsts[np.cumsum(new) - 1, 2:]).any(axis=1)
+    return firsts, [(doc_id, start, start + LENGTH) for doc_id, start in strings[later, 2:].tolist()]
+
+
 def _runs(parts: int):
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sort the suffixes at anchors into one run for each part. Of equal surroundings, only the first are sent."""
+        """Sort the suffixes at anchors into one run for each part. Of equal surroundings, only the first are sent.
+
+        Those of very common anchors, whose spots are inverted, are sent as digests of their strings.
+        """
         decompress = zstandard.ZstdDecompressor().decompress
         found: list[tuple[bytes, bytes, int, int]] = []
+        common: list[tuple[bytes, bytes, int, int]] = []
 
-        def sorted_out() -> pa.RecordBatch:
-            found.sort()
-            kept, again = [[] for _ in range(parts)], []
-            for (suffix, left), copies in groupby(found, itemgetter(0, 1)):
+        def different(suffixes: list[tuple], again: list[tuple[int, int, int]]) -> Iterator[tuple]:
+            """The first of equal surroundings; the ranges of the others are added to ``again``."""
+            suffixes.sort()
+            for (suffix, left), copies in groupby(suffixes, itemgetter(0, 1)):
                 first = next(copies)
-                kept[crc32(suffix[:GRAM]) % parts].append(first)
                 again += ((c[2], c[3], c[3] + len(left) + len(suffix)) for c in copies if c[2:] != first[2:])
-            rows = [(i, *write_run(run)) for i, run in enumerate(kept) if run]
-            rows.append((crc32(repr(found[0][2:]).encode()) % parts, np.array(list(_ranges(again)), "<i8").tobytes(), None))
-            found.clear()
+                yield first
+
+        def sorted_out() -> pa.RecordBatch:
+            kept, again = [[] for _ in range(parts)], []
+            for first in different(found, again):
+                kept[crc32(first[0][:GRAM]) % parts].append(first)
+            return sent([(i, *write_run(run)) for i, run in enumerate(kept) if run], found, again)
+
+        def cut_up() -> pa.RecordBatch:
+            digests, places, again = [], [], []
+            for suffix, left, doc_id, start in different(common, again):
+                around = left + suffix
+                for i in range(len(around) - LENGTH + 1):
+                    digests.append(blake2b(around[i : i + LENGTH], digest_size=16).digest())
+                    places.append((doc_id, start + i))
+            firsts, later = first_strings(np.hstack([np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2), np.array(places, "<i8")]))
+            part = (firsts[:, 0].view(np.uint64) % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            numbers, begin = np.unique(part[order], return_index=True)
+            rows = [(i, None, strings.T.tobytes()) for i, strings in zip(numbers.tolist(), np.split(firsts[order], begin[1:]), strict=True)]
+            return sent(rows, common, again + later)
+
+        def sent(rows: list[tuple], suffixes: list[tuple], again: list[tuple[int, int, int]]) -> pa.RecordBatch:
+            rows.append((crc32(repr(suffixes[0][2:]).encode()) % parts, np.array(list(_ranges(again)), "<i8").tobytes(), None))
+            suffixes.clear()
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)],
                                               names=["part", "entries", "contents"])
 
@@ -208,15 +248,20 @@ def _runs(parts: int):
             for doc_id, packed, spots in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "packed", "spots")), strict=True):
                 text = decompress(packed)
                 for spot in spots:
+                    suffixes, spot = (common, ~spot) if spot < 0 else (found, spot)
                     first = spot >> 14
                     at = first + (spot & 127)
                     end = first + (spot >> 7 & 127) + LENGTH
                     if end <= len(text):  # always so, unless texts share a doc_id
-                        found.append((text[at:end], text[first:at], doc_id, first))
+                        suffixes.append((text[at:end], text[first:at], doc_id, first))
+                    if len(common) >= CUT:
+                        yield cut_up()
                 if len(found) >= RUN:
                     yield sorted_out()
         if found:
             yield sorted_out()
+        if common:
+            yield cut_up()
 
     return sort
 
@@ -251,12 +296,16 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(c) for c in table.T], names=["doc_id", "low", "high"])
 
     for _, part in groupby(rows(), itemgetter(0)):
-        runs, found, group = [], [], []
+        runs, strings, found, group = [], [], [], []
         for _, entries, contents in part:
-            if contents is None:
+            if entries is None:
+                strings.append(np.frombuffer(contents, "<i8").reshape(4, -1).T)
+            elif contents is None:
                 found += map(tuple, np.frombuffer(entries, "<i8").reshape(-1, 3).tolist())
             else:
                 runs.append(read_run(entries, contents))
+        if strings:
+            found += first_strings(np.concatenate(strings))[1]
         for common, entry in merge_runs(runs):
             if common < GRAM:
                 if len(group) > 1:
@@ -271,19 +320,27 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield written(found)
 
 
+def sorted_runs(documents: DataFrame) -> DataFrame:
+    """What is to be compared in each part: runs of suffixes, digests of strings (without entries) and ranges found already (without contents)."""
+    texts = documents.where("doc_id is not null and length(text) > 0")
+    spots = texts.select("doc_id", "text").mapInArrow(_spots, "anchor long, deal int, copies long, doc_id long, spot long")
+    counted = spots.withColumn("n", F.sum("copies").over(Window.partitionBy("anchor", "deal"))).where("n > 1")
+    repeated = stored(counted.select("anchor", "doc_id", "spot", ((F.col("deal") == 0) & (F.col("n") > COMMON)).alias("common")), "anchors")
+    # At most one anchor in COMMON is among these, so they fit into every task.
+    common = F.broadcast(repeated.where("common").select("anchor").distinct().withColumn("cut", F.lit(True)))
+    spot = F.when(F.col("cut"), F.bitwise_not("spot")).otherwise(F.col("spot"))
+    by_document = repeated.join(common, "anchor", "left").groupBy("doc_id").agg(F.collect_list(spot).alias("spots"))
+    parts = repeated.count() // PART + 1
+    return by_document.join(_packed(texts), "doc_id").select("doc_id", "packed", "spots").mapInArrow(_runs(parts), "part int, entries binary, contents binary")
+
+
 def repeated_ranges(documents: DataFrame) -> DataFrame:
     """Byte ranges (doc_id, low, high) of ``documents`` (doc_id, text) that are covered by 100-byte strings which also start earlier.
 
     Ranges of one document may overlap. Earlier means a smaller doc_id, or the same document and
     an earlier start. Rows without doc_id are left out; those that share one count as one document.
     """
-    texts = documents.where("doc_id is not null and length(text) > 0")
-    spots = texts.select("doc_id", "text").mapInArrow(_spots, "anchor long, again boolean, doc_id long, spot long")
-    repeated = spots.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor"))).where("again or n > 1")
-    by_document = repeated.groupBy("doc_id").agg(F.collect_list("spot").alias("spots"))
-    parts = PARTS * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = by_document.join(_packed(texts), "doc_id").select("doc_id", "packed", "spots").mapInArrow(_runs(parts), "part int, entries binary, contents binary")
-    return stored(runs.repartition("part").sortWithinPartitions("part").mapInArrow(_merge, "doc_id long, low long, high long"), "repeats")
+    return stored(sorted_runs(documents).repartition("part").sortWithinPartitions("part").mapInArrow(_merge, "doc_id long, low long, high long"), "repeats")
 
 
 def without_repeated_bytes(documents: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Near-duplicate documents, repeated lines and repeated byte strings against plain versions of their rules."""
 
 import random
+from collections import Counter
 from hashlib import sha256
 
 from starledger.llm.line_dedup import without_repeated_lines
-from starledger.llm.repeated_bytes import merge_runs, read_run, write_run, without_repeated_bytes
+from starledger.llm.repeated_bytes import GRAM, merge_runs, read_run, sorted_runs, write_run, without_repeated_bytes
 from starledger.llm.superminhash import near_duplicate_groups
 from tests.llm import brute
 
@@ -67,6 +68,20 @@ def test_repeated_bytes(spark):
     assert {tuple(r) for r in found} == want and len(found) == len(rows)
 
 
+def test_surroundings_of_a_common_passage_do_not_meet_in_one_place(spark, monkeypatch):
+    monkeypatch.setattr("starledger.llm.repeated_bytes.COMMON", 20)
+    monkeypatch.setattr("starledger.llm.repeated_bytes.PART", 100)
+    # Made-up texts: one passage between words that differ, or that a few texts share.
+    rng = random.Random(6)
+    passage, others = " ".join(str(rng.random()) for _ in range(12)), ["".join(rng.choices("abcdef ", k=120)) for _ in range(40)]
+    rows = [(i, others[i % 40] + passage + others[i * 7 % 31] + "a" * (i % 3 * 150)) for i in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    together = Counter(suffix[:GRAM] for r in sorted_runs(documents).collect() if r["entries"] and r["contents"] for _, suffix, *_ in read_run(r["entries"], r["contents"]))
+    assert max(together.values(), default=0) <= 20
+    want = {(i, n, gone, spans, sha256(left).hexdigest()) for i, (n, gone, spans, left) in brute.without_repeats(rows).items()}
+    assert {tuple(r) for r in without_repeated_bytes(documents).collect()} == want
+
+
 def test_merged_runs_are_sorted_and_know_their_common_prefixes():
     rng = random.Random(5)
     for n in (1, 2, 3, 7):
