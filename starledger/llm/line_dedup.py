@@ -118,11 +118,11 @@ def similar_to_earlier(sets: DataFrame) -> DataFrame:
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with all repeated lines cut out of their texts; other columns stay.
 
-    A document that had words and loses all of them goes; null and empty texts stay.
+    A document that loses lines and has nothing but white space left goes; null and empty texts stay.
     """
     cut = repeated_lines(documents).groupBy("doc_id").agg(F.collect_set("line").alias("_cut"))
     kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_cut", i))
     left = F.array_join(kept, "\n")
     joined = documents.join(cut, "doc_id", "left").withColumn("_left", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(left))
-    gone = F.col("_cut").isNotNull() & (F.trim("_left") == "")
+    gone = F.col("_cut").isNotNull() & ~F.col("_left").rlike(r"(?U)\S")
     return joined.where(~gone).withColumn("text", F.col("_left")).select(*documents.columns)

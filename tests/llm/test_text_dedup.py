@@ -56,11 +56,17 @@ def test_repeated_lines(spark):
                 kept.append(line)
             earlier.append(words)
         left = "\n".join(kept)
-        if len(kept) == len(text.split("\n")) or left.strip(" "):
+        if len(kept) == len(text.split("\n")) or left.strip():
             want[i] = left
     assert found == want
 
 
+def test_a_copy_with_several_blank_lines_goes(spark):
+    rows = [(1, "one line of six words here"), (2, "one line of six words here\n\n \t\n\u3000\n"), (3, "\n\n"), (4, "\n\nelse\none line of six words here")]
+    found = {tuple(r) for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {rows[0], rows[2], (4, "\n\nelse")}
+
+
 def test_repeated_bytes(spark):
     rows = texts(4)
     found = without_repeated_bytes(spark.createDataFrame([(i, t, "clash") for i, t in rows], SCHEMA)).collect()
