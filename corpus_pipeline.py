@@ -42,8 +42,8 @@ def balanced(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Two sampled encodings of every text, with the vocabulary in the folder that TOKENIZER_DIR names."""
-    return encode_samples(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Two sampled encodings of every text, decoded again to compare, with the vocabulary in the folder that TOKENIZER_DIR names."""
+    return encode_samples(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), decoded=True)
 
 
 STAGES = [

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
+from hashlib import sha256
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -85,9 +86,9 @@ class Vocabulary:
             out[at[here] + i] = self.bytes_at + table[which[here], i]
         return out, size
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that was encoded to ``ids``."""
-        return b"".join(map(self.written.__getitem__, ids))[1:].decode()
+    def decode(self, ids: list[int]) -> bytes:
+        """The text that was encoded to ``ids``, in UTF-8."""
+        return b"".join(map(self.written.__getitem__, ids))[1:]
 
 
 class WordLattices:
@@ -294,12 +295,16 @@ def _spread(values: np.ndarray, at: np.ndarray, size: int, other: int) -> np.nda
     return out
 
 
-def encode_samples(documents: DataFrame, model_file: str, k: int = SAMPLES) -> DataFrame:
+def encode_samples(documents: DataFrame, model_file: str, k: int = SAMPLES, decoded: bool = False) -> DataFrame:
     """Draw ``k`` different encodings of each text of ``documents`` (doc_id, text) without replacement.
 
     Returns doc_id, sample (from 1), log_probability, inclusion (see ``sample_cuts``) and ids.
     A text with fewer encodings gets them all; a null or empty one has one, without ids. The draw
     depends on doc_id and text alone, so rows that agree in both get equal samples.
+
+    With ``decoded``, every encoding is decoded where it is made, which moves no ids. Two more columns
+    are text_sha256, the digest of the text that the ids stand for, and restored, whether that is the
+    document's text.
     """
     with open(model_file, "rb") as f:
         model = documents.sparkSession.sparkContext.broadcast(f.read())
@@ -309,13 +314,22 @@ def encode_samples(documents: DataFrame, model_file: str, k: int = SAMPLES) -> D
         for batch, texts in text_slices(batches):
             seeds = mix(batch.column("seed").to_numpy().view(np.uint64))
             for sample, (rows, total, inclusion, ids, ends) in enumerate(sample_cuts([t.decode() for t in texts], seeds, vocabulary, k), 1):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(rows)), pa.array(np.full(len(rows), sample, np.int32)), pa.array(total), pa.array(inclusion),
-                     pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))],
-                    names=["doc_id", "sample", "log_probability", "inclusion", "ids"])
+                bounds = np.append(0, ends)
+                columns = {
+                    "doc_id": batch.column("doc_id").take(pa.array(rows)), "sample": pa.array(np.full(len(rows), sample, np.int32)), "log_probability": pa.array(total),
+                    "inclusion": pa.array(inclusion), "ids": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))}
+                if decoded:
+                    digests, restored = [], []
+                    for row, (a, b) in zip(rows.tolist(), pairwise(bounds.tolist()), strict=True):
+                        text = vocabulary.decode(ids[a:b].tolist())
+                        digests.append(sha256(text).hexdigest())
+                        restored.append(text == texts[row])
+                    columns |= {"text_sha256": pa.array(digests, pa.string()), "restored": pa.array(restored, pa.bool_())}
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("seed"))
-    return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, sample int, log_probability double, inclusion double, ids array<int>")
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, sample int, log_probability double, inclusion double, ids array<int>"
+    return rows.mapInArrow(encode, schema + ", text_sha256 string, restored boolean" * decoded)
 
 
 def decode_samples(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -327,7 +341,7 @@ def decode_samples(encoded: DataFrame, model_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model.value)
         for batch in batches:
-            texts = pa.array([vocabulary.decode(ids) for ids in batch.column("ids").to_pylist()], pa.string())
+            texts = pa.array([vocabulary.decode(ids).decode() for ids in batch.column("ids").to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), texts], names=[*names, "text"])
 
     kinds = [f"`{c}` {encoded.schema[c].dataType.simpleString()}" for c in names]

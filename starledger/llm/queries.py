@@ -57,8 +57,8 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_encodings(spark: SparkSession, folder: str) -> DataFrame:
-    """Two different encodings of each document, drawn without replacement by their probability."""
-    return encode_samples(read_source(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Two different encodings of each document, drawn without replacement by their probability, and whether each decodes to its text."""
+    return encode_samples(read_source(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), decoded=True)
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

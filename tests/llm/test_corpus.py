@@ -2,11 +2,13 @@
 
 import os
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from tokenizers import Tokenizer
 
 from starledger.llm.piece_sampling import decode_samples, encode_samples
+from starledger.llm.queries import sampled_encodings
 from starledger.llm.quality_model import accepted, fit_quality, score_quality
 from starledger.llm.reply_trees import best_paths, format_replies, learnt_text, read_turns
 from starledger.llm.source_mix import mixed
@@ -36,6 +38,14 @@ def test_sampled_pieces_differ_and_decode_to_the_text(spark):
     assert all(r["text"] == ((ODD + ["plain words here"])[r["doc_id"]] or "") for r in decode_samples(encoded, model).collect())
 
 
+def test_all_sampled_encodings_are_decoded(spark, scratch):
+    tokenizer_file("piece_bpe_32k.model")
+    documents(spark).write.parquet(os.path.join(scratch, "documents.parquet"))
+    found = sampled_encodings(spark, scratch).collect()
+    assert {r["doc_id"] for r in found} == set(range(len(ODD) + 1)) and all(r["restored"] for r in found)
+    assert all(r["text_sha256"] == sha256(((ODD + ["plain words here"])[r["doc_id"]] or "").encode()).hexdigest() for r in found)
+
+
 def test_token_files_return_what_the_tokenizer_gives(spark, scratch):
     file = tokenizer_file("byte_bpe_50k.json")
     path = os.path.join(scratch, "tokens")
