@@ -42,11 +42,11 @@ def _ceil(numerator: Column, denominator: int) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+    return documents.select("known", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """The lines of ``documents`` (doc_id, text) that match an earlier one: doc_id and line (from 0).
+    """The lines of ``documents`` (doc_id long, text) that match an earlier one: doc_id and line (from 0).
 
     A line is earlier if its doc_id is smaller, or its place in the same document. Lines without
     words match nothing, and lines of fewer than five words only their equals. Rows without doc_id
@@ -55,27 +55,29 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     def start(tokens: Column) -> Column:
         return F.slice(tokens, F.lit(1), F.size(tokens) - _ceil(F.size(tokens) * PART, WHOLE) + 1)
 
+    # Rows without doc_id are told apart by their texts; those with equal texts count as one.
+    documents = documents.select(F.col("doc_id").isNotNull().alias("known"), F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "text")
     # Applied to the elements of an array of one, so that the tokens are made and sorted once.
     sketch = F.transform(F.array(F.sort_array(line_tokens(F.col("words")))), lambda t: F.struct(
         F.xxhash64(t).alias("key"), F.xxhash64(F.lit(1), t).alias("check"), start(t).alias("prefix")))
     lines = stored(
         _lines(documents).where(F.trim(F.translate("words", "\t\r\f\v", "    ")) != "")
-        .select("doc_id", "line", F.inline(sketch)), "lines")
-    at = F.struct("doc_id", "line")
+        .select("known", "doc_id", "line", F.inline(sketch)), "lines")
+    at = F.struct("known", "doc_id", "line")
     firsts = stored(lines.groupBy("key", "check").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("copies")), "firsts")
     hot = firsts.where("copies > 1").select("key", "check", "first")
-    copies = lines.select("doc_id", "line", "key", "check").join(hot, ["key", "check"]).where(at != F.col("first")).select("doc_id", "line")
+    copies = lines.select("known", "doc_id", "line", "key", "check").join(hot, ["key", "check"]).where(at != F.col("first")).select("known", "doc_id", "line")
 
     # Tokens that start two different lines, in the order of the hashes, and the lines that they start.
     starts = lines.select("key", F.explode("prefix").alias("token"))
     shared = starts.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("token")
     close = starts.join(shared, "token", "left_semi").select("key").distinct()
     wanted = stored(firsts.join(close, "key", "left_semi").select("first.*"), "wanted")
-    by_document = wanted.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
-    texts = documents.select("doc_id", "text").join(by_document, "doc_id")
-    chosen = texts.select("doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line", "words")).where(F.array_contains("wanted", F.col("line")))
+    by_document = wanted.groupBy("known", "doc_id").agg(F.collect_set("line").alias("wanted"))
+    texts = documents.join(by_document, ["known", "doc_id"])
+    chosen = texts.select("known", "doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line", "words")).where(F.array_contains("wanted", F.col("line")))
     similar = similar_to_earlier(stored(chosen.select(at.alias("id"), line_tokens(F.col("words")).alias("tokens")), "sets"))
-    return copies.union(similar.select("id.*")).where("doc_id is not null").distinct()
+    return copies.union(similar.select("id.*")).where("known").select("doc_id", "line").distinct()
 
 
 def similar_to_earlier(sets: DataFrame) -> DataFrame:
@@ -83,12 +85,12 @@ def similar_to_earlier(sets: DataFrame) -> DataFrame:
 
     Each set is first compared with the smallest id at each of its rare tokens, then those that are
     still open with the smallest open one, and so on. That settles most of a group of near copies;
-    only what is left after a few rounds is compared with all others.
+    only what is left after a few rounds is compared with all others. Equal rows count as one set.
     """
     spread = sets.select("id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     # A token of a single set leads to no pair, so its place among the rarest is all that counts.
     counts = spread.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    ranked = spread.join(counts, "token").groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("ranked"))
+    ranked = spread.join(counts, "token").groupBy("id", "size").agg(F.sort_array(F.collect_set(F.struct("n", "token"))).alias("ranked"))
     at = F.col("size") - F.size("ranked") + F.col("at")
     starts = stored(
         ranked.select("id", "size", "ranked", F.posexplode("ranked.token").alias("at", "token")).select("id", "size", at.alias("at"), "token")

@@ -67,6 +67,16 @@ def test_a_copy_with_several_blank_lines_goes(spark):
     assert found == {rows[0], rows[2], (4, "\n\nelse")}
 
 
+def test_lines_without_doc_id_come_first(spark):
+    words = [[f"{name}{i}" for i in range(40)] for name in "abc"]
+    near = lambda i, end: " ".join([*words[i][:-1], end])
+    without = [(None, near(0, "x")), (None, near(0, "x")), (None, near(1, "x") + "\nother"), (None, None)]
+    rows = [(1, near(0, "y") + "\nkept"), (2, near(1, "x") + "\nalso kept"), (3, near(1, "z") + "\n" + near(2, "x")), (4, near(2, "y") + "\nlast")]
+    found = without_repeated_lines(spark.createDataFrame(without + rows, "doc_id long, text string")).collect()
+    want = [*without, (1, "kept"), (2, "also kept"), (3, near(2, "x")), (4, "last")]
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, want))
+
+
 def test_repeated_bytes(spark):
     rows = texts(4)
     found = without_repeated_bytes(spark.createDataFrame([(i, t, "clash") for i, t in rows], SCHEMA)).collect()
