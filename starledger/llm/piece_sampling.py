@@ -27,9 +27,13 @@ from sentencepiece import SentencePieceProcessor
 from starledger.llm.frames import mix, text_slices
 
 SAMPLES = 2
+# Bytes of text whose lattices a task holds at once; they take about 120 bytes of memory for each character.
+BLOCK_BYTES = 1 << 20
 # The vocabulary's sign for a space, and a number beyond all characters that stands for that sign in a text.
 _SPACE, _LITERAL = 0x2581, 0x110000
 _BITS = 21
+# Sets the seeds of a text's noise apart from those of its words, which are numbered from the text's own seed.
+_NOISE = np.uint64(0x5851F42D4C957F2D)
 
 
 class Vocabulary:
@@ -236,9 +240,10 @@ def sample_cuts(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary, k:
     word_seeds = mix(seeds[text_of] + np.arange(len(text_of), dtype=np.uint64) - (word_end - counts)[text_of].astype(np.uint64))
 
     # All cuts of a text together have probability 1, so the largest noisy value needs no bound.
-    value = noisy_maximum(np.zeros(len(texts)), np.full(len(texts), np.inf), mix(seeds))
+    noise_seeds = mix(seeds ^ _NOISE)
+    value = noisy_maximum(np.zeros(len(texts)), np.full(len(texts), np.inf), mix(noise_seeds))
     owner, edge = lattices.walk(first, word_seeds)
-    cuts = [_Cut(lattices, owner, edge, text_of, mix(seeds + np.uint64(1)), value)]
+    cuts = [_Cut(lattices, owner, edge, text_of, mix(noise_seeds + np.uint64(1)), value)]
     there, drawn = np.arange(len(texts)), [np.arange(len(texts))]
     tried: dict[tuple[int, int], list[int]] = {}
     while True:
@@ -248,7 +253,7 @@ def sample_cuts(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary, k:
         there = np.flatnonzero(value > -np.inf)
         if len(cuts) == k or not len(there):
             break
-        rank_seeds = mix(seeds + np.uint64(2 * len(cuts)))
+        rank_seeds = mix(noise_seeds + np.uint64(2 * len(cuts)))
         owners, edges, begun, ends, remaining = [], [], [], [], []
         for t, c, i, draw in zip(there.tolist(), source[there].tolist(), place[there].tolist(), uniform(rank_seeds[there]).tolist(), strict=True):
             cut = cuts[c]
@@ -265,7 +270,7 @@ def sample_cuts(texts: list[str], seeds: np.ndarray, vocabulary: Vocabulary, k:
             begun.append(i - start + 1)
             # What follows is drawn afresh: the rest of this word and all words after it.
             ends.append((cut.owner[i], lattices.to[new]))
-        rest = noisy_maximum(np.array(remaining), value[there], mix(rank_seeds[there]))
+        rest = noisy_maximum(np.array(remaining), value[there], mix(noise_seeds[there] + np.uint64(2 * len(cuts) + 1)))
         for c, cut in enumerate(cuts):
             cut.rest[place[there][source[there] == c]] = rest[source[there] == c]
         word, node = np.array(ends).T
@@ -300,7 +305,8 @@ def encode_samples(documents: DataFrame, model_file: str, k: int = SAMPLES, deco
 
     Returns doc_id, sample (from 1), log_probability, inclusion (see ``sample_cuts``) and ids.
     A text with fewer encodings gets them all; a null or empty one has one, without ids. The draw
-    depends on doc_id and text alone, so rows that agree in both get equal samples.
+    depends on doc_id and text alone, so rows that agree in both get equal samples. A text's lattice is
+    held whole, so a text of 50 MB needs about 6 GB of memory for its task.
 
     With ``decoded``, every encoding is decoded where it is made, which moves no ids. Two more columns
     are text_sha256, the digest of the text that the ids stand for, and restored, whether that is the
@@ -311,7 +317,7 @@ def encode_samples(documents: DataFrame, model_file: str, k: int = SAMPLES, deco
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model.value)
-        for batch, texts in text_slices(batches):
+        for batch, texts in text_slices(batches, BLOCK_BYTES):
             seeds = mix(batch.column("seed").to_numpy().view(np.uint64))
             for sample, (rows, total, inclusion, ids, ends) in enumerate(sample_cuts([t.decode() for t in texts], seeds, vocabulary, k), 1):
                 bounds = np.append(0, ends)
