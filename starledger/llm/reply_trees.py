@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import sha256
 
 import pandas as pd
@@ -31,27 +32,34 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     further root; messages that answer each other in a circle are on no path.
     """
     known = messages.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known"))
-    linked = messages.join(known, ["tree", "parent"], "left")
     up = F.when(F.col("known"), F.col("parent"))
-    steps = [stored(linked.select("tree", "node", up.alias("up"), F.coalesce("score", F.lit(0.0)).alias("total"), F.lit(1).alias("length")), "replies")]
+    steps = [stored(messages.join(known, ["tree", "parent"], "left").select(
+        "tree", "node", up.alias("up"), F.coalesce("score", F.lit(0.0)).alias("total"), F.lit(1).alias("length")), "replies")]
+    answered = steps[0].where("up is not null").select("tree", F.col("up").alias("node"))
     # Each round doubles how far ``up`` points; ``total`` and ``length`` cover the messages passed.
-    largest = messages.count()
-    while 2 ** (len(steps) - 1) <= largest and not steps[-1].where("up is not null").isEmpty():
+    # Trees whose messages have all reached their root stay out of later rounds.
+    largest, settled = steps[0].count(), []
+    while 2 ** len(settled) <= largest and not steps[-1].where("up is not null").isEmpty():
         now = steps[-1]
+        tall = now.where("up is not null").select("tree").distinct()
+        settled.append(now.join(tall, "tree", "left_anti"))
+        now = now.join(tall, "tree", "left_semi")
         above = now.select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("length").alias("further"))
         steps.append(stored(now.join(above, ["tree", "up"], "left").select(
             "tree", "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
             (F.col("length") + F.coalesce("further", F.lit(0))).alias("length")), "replies"))
-    answered = linked.where("known").select("tree", F.col("parent").alias("node"))
-    leaves = steps[-1].where("up is null").join(answered, ["tree", "node"], "left_anti")
+    ended = reduce(DataFrame.union, [*settled, steps[-1].where("up is null")])
+    leaves = ended.join(answered, ["tree", "node"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("total"), F.desc("length"), "node"))
-    paths = leaves.withColumn("branch", rank).where(F.col("branch") <= branches).select("tree", "branch", "node", (F.col("length") - 1).alias("position"))
+    best = leaves.withColumn("branch", rank).where(F.col("branch") <= branches)
+    paths = [stored(best.select("tree", "branch", "node", (F.col("length") - 1).alias("position")), "paths")]
     # Back from the longest steps to single ones, each message on a path adds the one that far above it.
+    # Every round's additions are stored, so that no plan holds more than one round.
     for i in range(len(steps) - 2, -1, -1):
         jump = steps[i].where("up is not null").select("tree", "node", "up")
-        above = paths.join(jump, ["tree", "node"]).select("tree", "branch", F.col("up").alias("node"), (F.col("position") - 2**i).alias("position"))
-        paths = paths.union(above)
-    return paths
+        paths.append(stored(reduce(DataFrame.union, paths).join(jump, ["tree", "node"]).select(
+            "tree", "branch", F.col("up").alias("node"), (F.col("position") - 2**i).alias("position")), "paths"))
+    return reduce(DataFrame.union, paths)
 
 
 def _escaped(text: str) -> str:
