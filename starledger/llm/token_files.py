@@ -24,11 +24,12 @@ from tokenizers import Tokenizer
 from starledger.llm.frames import stored, text_slices
 
 END_ID = 2
-# The dictionary is trained on this many texts of at most so many characters, those with the smallest id hashes.
+# The dictionary is trained on about this many different texts of at most so many characters, picked by hash.
 TRAIN_TEXTS, TRAIN_CHARS, DICTIONARY_BYTES = 2000, 4000, 64 << 10
 SHARD_BYTES = 4 << 20
-# Words whose ids a task remembers.
-_CACHED_WORDS = 300_000
+# Bytes of text that a task encodes at once, and words whose ids it remembers.
+_BLOCK_BYTES, _CACHED_WORDS = 1 << 20, 200_000
+_PICKS = 1 << 40
 
 _SHARD = ("part int, before long, tokens long, first_id long, last_id long, width int, dictionary string, "
           "doc_ids binary, n_tokens binary, ends binary, payload binary")
@@ -93,8 +94,10 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, path: str, end_id: i
         tokenizer = f.read()
     encoder = TextEncoder(tokenizer)
     end, width = np.array([end_id], encoder.dtype).tobytes(), encoder.dtype.itemsize
-    short = documents.select("doc_id", "text").where(F.length("text").between(1, TRAIN_CHARS))
-    sample = [r["text"] for r in short.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(TRAIN_TEXTS).collect()]
+    short = documents.select("text").where(F.length("text").between(1, TRAIN_CHARS))
+    share = min(TRAIN_TEXTS / max(short.count(), 1), 1)
+    picked = short.where(F.pmod(F.xxhash64("text"), F.lit(_PICKS)) < int(share * _PICKS)).distinct()
+    sample = sorted(r["text"] for r in picked.collect())
     dictionary = _dictionary([ids + end for ids in encoder.encode(sample)])
     name = hashlib.sha256(dictionary).hexdigest()
     sent = spark.sparkContext.broadcast((tokenizer, dictionary))
@@ -102,7 +105,7 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, path: str, end_id: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text_encoder = TextEncoder(sent.value[0])
         compress = zstandard.ZstdCompressor(dict_data=_shared(sent.value[1])).compress
-        for batch, texts in text_slices(batches):
+        for batch, texts in text_slices(batches, _BLOCK_BYTES):
             ids = [x + end for x in text_encoder.encode([t.decode() for t in texts])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(x) // width for x in ids], pa.int64()), pa.array(map(compress, ids), pa.binary())],

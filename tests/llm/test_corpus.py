@@ -1,16 +1,20 @@
 """Quality model, source mixing, chat texts, sampled pieces and token files."""
 
+import math
 import os
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from starledger.llm.piece_sampling import decode_samples, encode_samples
+from starledger.llm.frames import mix
+from starledger.llm.piece_sampling import Vocabulary, decode_samples, encode_samples, sample_cuts
 from starledger.llm.queries import sampled_encodings
 from starledger.llm.quality_model import accepted, fit_quality, score_quality
-from starledger.llm.reply_trees import best_paths, format_replies, learnt_text, read_turns
+from starledger.llm.reply_trees import best_paths, conversation_digests, format_replies, learnt_text, read_turns
 from starledger.llm.source_mix import mixed
 from starledger.llm.token_files import read_tokens, write_tokens
 
@@ -38,6 +42,43 @@ def test_sampled_pieces_differ_and_decode_to_the_text(spark):
     assert all(r["text"] == ((ODD + ["plain words here"])[r["doc_id"]] or "") for r in decode_samples(encoded, model).collect())
 
 
+def cut_chances(text, model):
+    """The probability of every way to cut a text into pieces, by trying all."""
+    sp = SentencePieceProcessor(model_file=model)
+    size = sp.get_piece_size()
+    plain = [i for i in range(size) if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))]
+    total = sum(1 / i for i in range(1, size + 1))
+    weight = {sp.id_to_piece(i): (i, 1 / rank / total) for rank, i in enumerate(sorted(plain, key=lambda i: (-sp.get_score(i), i)), 1)}
+
+    def cuts(rest):
+        if not rest:
+            yield (), 1.0
+        for n in range(1, len(rest) + 1):
+            if rest[:n] in weight:
+                i, w = weight[rest[:n]]
+                yield from (((i, *ids), w * more) for ids, more in cuts(rest[n:]))
+
+    found = dict(cuts("\u2581" + text.replace(" ", "\u2581")))
+    return {ids: w / sum(found.values()) for ids, w in found.items()}
+
+
+def test_pairs_of_samples_have_their_exact_probabilities():
+    model = tokenizer_file("piece_bpe_32k.model")
+    text, n = "thertis Haly", 120_000
+    chances = cut_chances(text, model)
+    with open(model, "rb") as f:
+        vocabulary = Vocabulary(f.read())
+    drawn = []
+    for _, _, _, ids, ends in sample_cuts([text] * n, mix(np.arange(n, dtype=np.uint64)), vocabulary, 2):
+        drawn.append([tuple(x.tolist()) for x in np.split(ids, ends[:-1])])
+    seen = Counter(zip(*drawn, strict=True))
+    assert all(a != b and {a, b} <= set(chances) for a, b in seen)
+    likely = {ids: p for ids, p in chances.items() if n * p >= 5}
+    expected = {(a, b): n * p * q / (1 - p) for a, p in likely.items() for b, q in likely.items() if a != b and n * p * q / (1 - p) >= 5}
+    chi_square = sum((seen[pair] - e) ** 2 / e for pair, e in expected.items())
+    assert len(expected) > 50 and chi_square < len(expected) + 6 * math.sqrt(2 * len(expected))
+
+
 def test_all_sampled_encodings_are_decoded(spark, scratch):
     tokenizer_file("piece_bpe_32k.model")
     documents(spark).write.parquet(os.path.join(scratch, "documents.parquet"))
@@ -101,3 +142,19 @@ def test_control_strings_in_chats_come_back(spark):
     (row,) = format_replies(messages).collect()
     assert read_turns(row["text"]) == [(role, text or "") for role, text in turns]
     assert learnt_text(row["text"], [tuple(m) for m in row["loss_mask"]]) == "<\\|im_end|> <|end"
+
+
+def test_long_and_short_conversations_are_read_back_whole(spark):
+    # Made-up turns: one conversation of a thousand, some short ones, repeated turns, nulls and no conv_id.
+    rows = [(7, i, "user" if i % 2 else "assistant", f"turn {i}") for i in range(1000)]
+    rows += [(1, 0, "user", "a"), (1, 1, "assistant", None), (2, 5, "assistant", "only"), (None, 0, None, "x"), (None, 0, None, "x")]
+    table = spark.createDataFrame([(*r, "clash") for r in rows], "conv_id long, turn int, role string, text string, node string")
+    found = {r["conv_id"]: r for r in conversation_digests(table).collect()}
+    assert set(found) == {7, 1, 2, None}
+    for conv_id, row in found.items():
+        turns = sorted((t, role or "", text or "") for c, t, role, text in rows if c == conv_id)
+        learnt = "".join(text for _, role, text in turns if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for _, role, text in turns)
+        assert (row["n_turns"], row["turns_sha256"]) == (len(turns), sha256(whole.encode()).hexdigest())
+        assert (row["loss_chars"], row["loss_sha256"]) == (len(learnt), sha256(learnt.encode()).hexdigest())
+    assert conversation_digests(table.limit(0)).collect() == []
