@@ -189,9 +189,10 @@ def fit_languages(documents: DataFrame, texts: int = TRAIN_TEXTS) -> LanguageMod
     if not languages:
         return LanguageModel([], {}, np.zeros((1, 0)), np.zeros((_PLACES + 1, 0)), np.zeros((0, 0)), np.zeros((0, 0)))
     each = -(-texts // len(languages))
-    bounds = documents.sparkSession.createDataFrame([(lang, int(min(each / n, 1) * _PICKS)) for lang, n in counts.items()], "lang string, bound long")
+    # Languages are few; their bounds travel inside the expression, so that no text moves to be picked.
+    bounds = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(min(each / n, 1) * _PICKS))])
     # Equal texts are picked together and count once.
-    picked = labelled.join(bounds, "lang").where(F.pmod(F.xxhash64("text"), F.lit(_PICKS)) < F.col("bound")).select("lang", "text").distinct()
+    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(_PICKS)) < F.element_at(bounds, F.col("lang"))).select("lang", "text").distinct()
     rows = sorted((r["lang"], r["text"]) for r in picked.collect())
     return _learnt([words_of(t) for _, t in rows], [languages.index(lang) for lang, _ in rows], languages)
 
