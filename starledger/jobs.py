@@ -9,13 +9,13 @@ they use a fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
-
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators.changes import merge_change_feed
-from starledger.plans import kpis, prepare, quality
+from starledger.plans import kpis, prepare, quality, refresh
 from starledger.plans import pipeline as pl
 from starledger.plans.clean import clean_sales, dedupe_then_clean, dropped_lines
 from starledger.plans.star import (
@@ -29,6 +29,7 @@ from starledger.sources.export import export_parse_errors as _export_parse_error
 from starledger.sources.export import ingest_export
 from starledger.sources.schema import schema_report, source_columns
 from starledger.sources.storage import read_source, scratch_path
+from starledger.sources.versions import Store, stored_results
 
 LINES, EXPORT, CHANGES = "retail_lines", "retail_export", "line_changes"
 
@@ -107,6 +108,35 @@ def build_star_schema(spark: SparkSession, folder: str, out_dir: str | None = No
     return pl.build_star_schema(spark, lines(spark, folder), out_dir or scratch_path(spark, "star"))
 
 
+REFRESH_FROM = dt.datetime(2015, 12, 1, tzinfo=dt.timezone.utc)
+FAULTY_LOAD = (dt.datetime(2015, 11, 1, tzinfo=dt.timezone.utc), dt.datetime(2015, 12, 1, tzinfo=dt.timezone.utc))
+MONTHLY = ("Order_YearMonth", "Lines", "Total_Sales", "Total_Profit", "Total_Units")
+
+
+def _results(spark: SparkSession, out_dir: str | None, name: str) -> Store:
+    """The store in ``out_dir``, or the one that this job's results always go to."""
+    return Store(spark, out_dir or f"{stored_results(spark).root}/{name}")
+
+
+def nightly_refresh(spark: SparkSession, folder: str, out_dir: str | None = None, since: dt.datetime = REFRESH_FROM) -> DataFrame:
+    """Store the star schema of all lines loaded before ``since``, then add the later ones; returns the monthly totals."""
+    store, source = _results(spark, out_dir, "nightly_star"), lines(spark, folder)
+    before = F.coalesce(F.col("Loaded_At") < F.lit(since), F.lit(False))
+    refresh.build_from(store, source.where(before))
+    done = refresh.refresh_with(store, source.where(~before))
+    return store.read("monthly", version=done).select(*MONTHLY, "New_Lines")
+
+
+def withdraw_load(spark: SparkSession, folder: str, out_dir: str | None = None, load: tuple[dt.datetime, dt.datetime] = FAULTY_LOAD) -> DataFrame:
+    """Store the star schema of all lines, then take out those loaded from ``load[0]`` to before ``load[1]``; returns the monthly totals."""
+    store = _results(spark, out_dir, "corrected_star")
+    refresh.build_from(store, lines(spark, folder))
+    done = refresh.withdraw(store, (F.col("Loaded_At") >= F.lit(load[0])) & (F.col("Loaded_At") < F.lit(load[1])))
+    found = store.read("monthly", version=done)
+    removed = F.col("Removed_Lines") if "Removed_Lines" in found.columns else F.lit(0).cast("long").alias("Removed_Lines")
+    return found.select(*MONTHLY, removed)
+
+
 def dedupe_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned lines with exact repeat loads counted once."""
     return dedupe_then_clean(lines(spark, folder))
