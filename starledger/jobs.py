@@ -19,7 +19,7 @@ from starledger.plans import kpis, prepare, quality, refresh
 from starledger.plans import pipeline as pl
 from starledger.plans.clean import clean_sales, dedupe_then_clean, dropped_lines
 from starledger.plans.star import (
-    build_dimensions, build_star, calendar_days, dim_date,
+    build_dimensions, build_star, calendar_days, dim_date, weighted_fact,
 )
 from starledger.plans.star import dim_customer as _dim_customer
 from starledger.plans.star import dim_location as _dim_location
@@ -47,6 +47,10 @@ def _star(spark, folder, join_keys="partial"):
     return build_star(spark, _clean(spark, folder), join_keys)
 
 
+def _weighted(spark, folder, *needed):
+    return weighted_fact(spark, _clean(spark, folder), *needed)
+
+
 # --- cleaning and star schema ------------------------------------------------
 
 def clean_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,13 +97,13 @@ def fact_orders_full_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned versus fact row counts; a mismatch reveals join fan-out or lost lines."""
-    star = _star(spark, folder)
+    star = _weighted(spark, folder)
     return quality.reconcile_rows(star.clean, star.fact)
 
 
 def reconcile_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned versus fact sales, profit and units; a mismatch reveals fan-out."""
-    star = _star(spark, folder)
+    star = _weighted(spark, folder)
     return quality.reconcile_sales_totals(star.clean, star.fact)
 
 
@@ -146,56 +150,56 @@ def dedupe_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Executive summary: headline totals over the whole fact."""
-    return kpis.kpi_summary(_star(spark, folder).fact)
+    return kpis.kpi_summary(_weighted(spark, folder, "customer").fact)
 
 
 def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly trend of sales, profit, units, lines and margin."""
-    return kpis.sales_by_month(_star(spark, folder).fact)
+    return kpis.sales_by_month(_weighted(spark, folder).fact)
 
 
 def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Which product categories and sub-categories make or lose money."""
-    s = _star(spark, folder)
+    s = _weighted(spark, folder, "product")
     return kpis.sales_by_category(s.fact, s.dim_product)
 
 
 def sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Regional breakdown at state grain."""
-    s = _star(spark, folder)
+    s = _weighted(spark, folder, "location")
     return kpis.sales_by_region(s.fact, s.dim_location)
 
 
 def sales_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Customer segment breakdown with mean line value."""
-    s = _star(spark, folder)
+    s = _weighted(spark, folder, "customer")
     return kpis.sales_by_segment(s.fact, s.dim_customer)
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten customers with the highest sales."""
-    s = _star(spark, folder)
+    s = _weighted(spark, folder, "customer")
     return kpis.top_customers(s.fact, s.dim_customer)
 
 
 def shipping_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Shipping performance per ship mode."""
-    return kpis.shipping_analysis(_star(spark, folder).fact)
+    return kpis.shipping_analysis(_weighted(spark, folder).fact)
 
 
 def discount_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, profit, margin and loss lines per discount tier."""
-    return kpis.discount_impact(_star(spark, folder).fact)
+    return kpis.discount_impact(_weighted(spark, folder).fact)
 
 
 def yoy_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly totals with the previous data year and the sales growth."""
-    return kpis.yoy_comparison(_star(spark, folder).fact)
+    return kpis.yoy_comparison(_weighted(spark, folder).fact)
 
 
 def sales_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Category rollup for the dashboard sample view."""
-    s = _star(spark, folder)
+    s = _weighted(spark, folder, "product")
     return kpis.sales_performance(s.fact, s.dim_product)
 
 
@@ -208,63 +212,63 @@ def publish_kpi_views(spark: SparkSession, folder: str, out_dir: str | None = No
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the highest sales."""
-    s = _star(spark, folder)
+    s = _weighted(spark, folder, "product")
     return kpis.top_products(s.fact, s.dim_product)
 
 
 def loss_making_products(spark: SparkSession, folder: str) -> DataFrame:
     """Every product whose total profit is negative."""
-    s = _star(spark, folder)
+    s = _weighted(spark, folder, "product")
     return kpis.loss_making_products(s.fact, s.dim_product)
 
 
 def discount_tier_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Discount impact split by product category."""
-    s = _star(spark, folder)
+    s = _weighted(spark, folder, "product")
     return kpis.discount_tier_by_category(s.fact, s.dim_product)
 
 
 def monthly_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly trend per product category."""
-    s = _star(spark, folder)
+    s = _weighted(spark, folder, "product")
     return kpis.monthly_sales_by_category(s.fact, s.dim_product)
 
 
 def yoy_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Year-over-year sales growth within each category."""
-    s = _star(spark, folder)
+    s = _weighted(spark, folder, "product")
     return kpis.yoy_by_category(s.fact, s.dim_product)
 
 
 def sales_mom_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Month-over-month sales and profit growth on the monthly trend."""
-    return kpis.sales_mom_growth(kpis.sales_by_month(_star(spark, folder).fact))
+    return kpis.sales_mom_growth(kpis.sales_by_month(_weighted(spark, folder).fact))
 
 
 def profit_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, sales, profit and share per profit status."""
-    return kpis.profit_status_summary(_star(spark, folder).fact)
+    return kpis.profit_status_summary(_weighted(spark, folder).fact)
 
 
 def sales_by_ship_month(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, sales, profit, shipping days and carried-over lines per ship month."""
-    return kpis.sales_by_ship_month(_star(spark, folder).fact)
+    return kpis.sales_by_ship_month(_weighted(spark, folder).fact)
 
 
 def ship_days_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Line counts per ship mode and days-to-ship value."""
-    return kpis.ship_days_distribution(_star(spark, folder).fact)
+    return kpis.ship_days_distribution(_weighted(spark, folder).fact)
 
 
 def customer_order_span(spark: SparkSession, folder: str) -> DataFrame:
     """First and last order day, active days, lines and sales per customer."""
-    s = _star(spark, folder)
+    s = _weighted(spark, folder, "customer")
     return kpis.customer_order_span(s.fact, s.dim_customer)
 
 
 def segment_region_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Segment by region matrix of sales, profit and margin."""
-    s = _star(spark, folder)
+    s = _weighted(spark, folder, "customer", "location")
     return kpis.segment_region_matrix(s.fact, s.dim_customer, s.dim_location)
 
 
@@ -273,37 +277,37 @@ SLICE_YEAR = 2014
 
 def slice_kpis_region_category_year(spark: SparkSession, folder: str, year: int = SLICE_YEAR) -> DataFrame:
     """Standard measures for one order year by region and category."""
-    s = _star(spark, folder)
+    s = _weighted(spark, folder, "location", "product")
     return kpis.slice_region_category_year(s.fact, s.dim_location, s.dim_product, year)
 
 
 def sales_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by day of the week through the calendar."""
-    s = _star(spark, folder)
+    s = _weighted(spark, folder)
     return kpis.sales_by_weekday(s.fact, s.calendar, calendar_days())
 
 
 def sales_by_week_number(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly trend by calendar year and Sunday-start week."""
-    s = _star(spark, folder)
+    s = _weighted(spark, folder)
     return kpis.sales_by_week_number(s.fact, s.calendar, calendar_days())
 
 
 def sales_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Quarterly trend by year and quarter label."""
-    s = _star(spark, folder)
+    s = _weighted(spark, folder)
     return kpis.sales_by_quarter(s.fact, s.calendar, calendar_days())
 
 
 def daily_sales_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Every calendar day with its lines, sales and profit (zeros on empty days)."""
-    s = _star(spark, folder)
+    s = _weighted(spark, folder)
     return kpis.daily_sales_calendar(s.fact, s.calendar)
 
 
 def kpi_distinct_counts_approx(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct line and customer counts (HyperLogLog++) for huge facts."""
-    fact = _star(spark, folder).fact
+    fact = _weighted(spark, folder, "customer").fact
     return fact.agg(
         F.approx_count_distinct("Row_ID", rsd).cast("double").alias("Total_Orders"),
         F.approx_count_distinct("Customer_Key", rsd).cast("double").alias("Total_Customers"),
@@ -458,7 +462,7 @@ def apply_line_changes(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_summary_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Executive summary recomputed after merging the change feed."""
     merged = apply_line_changes(spark, folder)
-    return kpis.kpi_summary(build_star(spark, clean_sales(merged)).fact)
+    return kpis.kpi_summary(weighted_fact(spark, clean_sales(merged), "customer").fact)
 
 
 def full_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

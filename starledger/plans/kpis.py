@@ -22,23 +22,35 @@ from pyspark.sql import functions as F
 
 from starledger.functions import measures as m
 from starledger.operators.lookup import broadcast_limit
-from starledger.plans.star import CALENDAR_END, CALENDAR_START, calendar_days
+from starledger.plans.star import CALENDAR_END, CALENDAR_START, WEIGHT, calendar_days
+
+def total(fact: DataFrame, column: str) -> Column:
+    """Sum a column over the fact's rows, each as often as its weight says (see ``star.weighted_fact``)."""
+    return F.sum(F.col(column) * F.col(WEIGHT)) if WEIGHT in fact.columns else F.sum(column)
+
+
+def rows_where(fact: DataFrame, condition: Column) -> Column:
+    """Count the fact's rows that meet a condition, each as often as its weight says."""
+    if WEIGHT in fact.columns:
+        return F.coalesce(F.sum(F.when(condition, F.col(WEIGHT))), F.lit(0))
+    return F.count_if(condition)
+
 
 # Partial measures computed at the finest grain and merged by summing.
 _PARTIALS = {
-    "_sales": lambda: F.sum("Sales"),
-    "_profit": lambda: F.sum("Profit"),
-    "_units": lambda: F.sum("Quantity"),
-    "_lines": lambda: F.count("Row_ID"),
-    "_sales_n": lambda: F.count("Sales"),
-    "_loss": lambda: F.count_if(F.col("Profit") < 0),
-    "_rows": lambda: F.count(F.lit(1)),
+    "_sales": lambda fact: total(fact, "Sales"),
+    "_profit": lambda fact: total(fact, "Profit"),
+    "_units": lambda fact: total(fact, "Quantity"),
+    "_lines": lambda fact: rows_where(fact, F.col("Row_ID").isNotNull()),
+    "_sales_n": lambda fact: rows_where(fact, F.col("Sales").isNotNull()),
+    "_loss": lambda fact: rows_where(fact, F.col("Profit") < 0),
+    "_rows": lambda fact: rows_where(fact, F.lit(True)),
 }
 
 
 def partial_rollup(fact: DataFrame, keys: list, extra: dict[str, Column] | None = None) -> DataFrame:
     """Fact rolled up to ``keys`` with the partial measures (and any ``extra`` aggregates)."""
-    aggs = [f().alias(n) for n, f in _PARTIALS.items()]
+    aggs = [f(fact).alias(n) for n, f in _PARTIALS.items()]
     aggs += [c.alias(n) for n, c in (extra or {}).items()]
     return fact.groupBy(*keys).agg(*aggs)
 
@@ -80,12 +92,12 @@ def kpi_summary(fact: DataFrame) -> DataFrame:
     totals = fact.agg(
         F.count_distinct("Row_ID").alias("Total_Orders"),
         F.count_distinct("Customer_Key").alias("Total_Customers"),
-        F.sum("Sales").alias("_sales"),
-        F.sum("Net_Revenue").alias("_net"),
-        F.sum("Profit").alias("_profit"),
-        F.sum("Quantity").alias("_units"),
-        F.sum("Days_To_Ship").alias("_days"),
-        F.count("Days_To_Ship").alias("_days_n"),
+        total(fact, "Sales").alias("_sales"),
+        total(fact, "Net_Revenue").alias("_net"),
+        total(fact, "Profit").alias("_profit"),
+        total(fact, "Quantity").alias("_units"),
+        total(fact, "Days_To_Ship").alias("_days"),
+        rows_where(fact, F.col("Days_To_Ship").isNotNull()).alias("_days_n"),
     )
     return totals.select(
         F.col("Total_Orders").cast("bigint"),
@@ -164,9 +176,9 @@ def top_customers(fact: DataFrame, dim_customer: DataFrame, n: int = 10) -> Data
 def shipping_analysis(fact: DataFrame) -> DataFrame:
     """Lines, mean/shortest/longest days to ship, sales and profit per ship mode."""
     agg = fact.groupBy("Ship_Mode").agg(
-        *[f().alias(n) for n, f in _PARTIALS.items()],
-        F.sum("Days_To_Ship").alias("_days"),
-        F.count("Days_To_Ship").alias("_days_n"),
+        *[f(fact).alias(n) for n, f in _PARTIALS.items()],
+        total(fact, "Days_To_Ship").alias("_days"),
+        rows_where(fact, F.col("Days_To_Ship").isNotNull()).alias("_days_n"),
         F.min("Days_To_Ship").alias("Min_Days"),
         F.max("Days_To_Ship").alias("Max_Days"),
     )
@@ -189,11 +201,11 @@ def sales_by_ship_month(fact: DataFrame) -> DataFrame:
     """
     ship_month = F.date_format("Ship_Date", "yyyy-MM")
     agg = fact.groupBy(ship_month.alias("Ship_YearMonth")).agg(
-        *[f().alias(n) for n, f in _PARTIALS.items()],
-        F.sum("Days_To_Ship").alias("_days"),
-        F.count("Days_To_Ship").alias("_days_n"),
+        *[f(fact).alias(n) for n, f in _PARTIALS.items()],
+        total(fact, "Days_To_Ship").alias("_days"),
+        rows_where(fact, F.col("Days_To_Ship").isNotNull()).alias("_days_n"),
         F.max("Days_To_Ship").alias("Max_Days"),
-        F.count_if(F.date_format("Order_Date", "yyyy-MM") < ship_month).alias("_carried"),
+        rows_where(fact, F.date_format("Order_Date", "yyyy-MM") < ship_month).alias("_carried"),
     )
     return agg.select(
         "Ship_YearMonth",
@@ -208,7 +220,7 @@ def discount_impact(fact: DataFrame) -> DataFrame:
     """Lines, sales, profit, mean discount, margin and loss-making lines per discount tier."""
     agg = partial_rollup(
         fact, ["Discount_Tier"],
-        {"_disc": F.sum("Discount"), "_disc_n": F.count("Discount")},
+        {"_disc": total(fact, "Discount"), "_disc_n": rows_where(fact, F.col("Discount").isNotNull())},
     )
     return agg.select(
         "Discount_Tier",
@@ -341,7 +353,7 @@ def profit_status_summary(fact: DataFrame) -> DataFrame:
 
 def ship_days_distribution(fact: DataFrame) -> DataFrame:
     """Line count per ship mode and days-to-ship value (nulls are values of their own)."""
-    return fact.groupBy("Ship_Mode", "Days_To_Ship").agg(F.count(F.lit(1)).cast("bigint").alias("Line_Count"))
+    return fact.groupBy("Ship_Mode", "Days_To_Ship").agg(rows_where(fact, F.lit(True)).cast("bigint").alias("Line_Count"))
 
 
 def customer_order_span(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -350,8 +362,8 @@ def customer_order_span(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
         F.min("Order_Date").alias("First_Order_Date"),
         F.max("Order_Date").alias("Last_Order_Date"),
         F.count_distinct("Order_Date").alias("Active_Days"),
-        F.count("Row_ID").alias("_lines"),
-        F.sum("Sales").alias("_sales"),
+        rows_where(fact, F.col("Row_ID").isNotNull()).alias("_lines"),
+        total(fact, "Sales").alias("_sales"),
     )
     return _join_dim(by_key, dim_customer, "Customer_Key", ["Customer_Name", "Segment"]).select(
         "Customer_Name", "Segment", "First_Order_Date", "Last_Order_Date",

@@ -13,6 +13,7 @@ from starledger.functions import calendar as cal
 from starledger.functions import cleaning as cl
 from starledger.functions import measures as m
 from starledger.operators.lookup import join_group_stats
+from starledger.plans.star import WEIGHT
 from starledger.sources.schema import SOURCE_COLUMNS
 
 LATE_AFTER_DAYS = 30
@@ -227,10 +228,11 @@ def reconcile_rows(clean: DataFrame, fact: DataFrame) -> DataFrame:
     Both counts come from one scan each and are combined as a two-row union
     folded into one row, so no join is needed.
     """
-    counts = clean.select(F.lit(0).alias("_side")).unionByName(fact.select(F.lit(1).alias("_side")))
+    weight = F.col(WEIGHT) if WEIGHT in fact.columns else F.lit(1)
+    counts = clean.select(F.lit(1).alias("_clean"), F.lit(0).alias("_fact")).unionByName(fact.select(F.lit(0).alias("_clean"), weight.alias("_fact")))
     row = counts.agg(
-        F.count_if(F.col("_side") == 0).cast("bigint").alias("cleaned_rows"),
-        F.count_if(F.col("_side") == 1).cast("bigint").alias("fact_rows"),
+        F.coalesce(F.sum("_clean"), F.lit(0)).cast("bigint").alias("cleaned_rows"),
+        F.coalesce(F.sum("_fact"), F.lit(0)).cast("bigint").alias("fact_rows"),
     )
     return row.withColumn("rows_match", F.col("cleaned_rows") == F.col("fact_rows"))
 
@@ -238,7 +240,8 @@ def reconcile_rows(clean: DataFrame, fact: DataFrame) -> DataFrame:
 def reconcile_sales_totals(clean: DataFrame, fact: DataFrame) -> DataFrame:
     """Sales, profit and units of the cleaned table and of the fact table, and whether they agree."""
     cols = ["Sales", "Profit", "Quantity"]
-    both = clean.select(F.lit(0).alias("_side"), *cols).unionByName(fact.select(F.lit(1).alias("_side"), *cols))
+    weighted = [(F.col(c) * F.col(WEIGHT)).alias(c) for c in cols] if WEIGHT in fact.columns else cols
+    both = clean.select(F.lit(0).alias("_side"), *cols).unionByName(fact.select(F.lit(1).alias("_side"), *weighted))
 
     def side_sum(c, s):
         return F.sum(F.when(F.col("_side") == s, F.col(c)))

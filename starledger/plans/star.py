@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions import calendar as cal
 from starledger.operators.keys import KeyedTable, assign_dense_keys
-from starledger.operators.lookup import lookup_key
-from starledger.operators.partitioning import spread
+from starledger.operators.lookup import join_group_stats, lookup_key
 
 CUSTOMER_ATTRS = ["Customer_Name", "Segment"]
 PRODUCT_ATTRS = ["Product_Name", "Category", "Sub_Category"]
@@ -45,6 +44,9 @@ FACT_COLUMNS = (
     "Order_YearMonth", "Order_Month_Name", "Order_Quarter",
 )
 
+# How many fact rows a row of a weighted fact stands for.
+WEIGHT = "_weight"
+
 # Default calendar range of the date dimension.
 CALENDAR_START = dt.date(2011, 1, 1)
 CALENDAR_END = dt.date(2015, 12, 31)
@@ -111,9 +113,11 @@ def calendar_days(start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END)
 
 @dataclass(frozen=True)
 class Dimensions:
-    customer: KeyedTable
-    product: KeyedTable
-    location: KeyedTable
+    """The three keyed dimensions; those that a weighted fact does without are None."""
+
+    customer: KeyedTable | None = None
+    product: KeyedTable | None = None
+    location: KeyedTable | None = None
 
 
 def build_dimensions(clean: DataFrame) -> Dimensions:
@@ -136,7 +140,7 @@ def fact_orders(clean: DataFrame, dims: Dimensions, join_keys: str = "partial")
     else:
         raise ValueError(f"join_keys must be 'partial' or 'full', not {join_keys!r}")
     salt = ["Row_ID", "Order_Date", "Sales", "Profit"]
-    f = lookup_key(spread(clean), dims.customer, on_c, "Customer_Key", null_safe, salt)
+    f = lookup_key(clean, dims.customer, on_c, "Customer_Key", null_safe, salt)
     f = lookup_key(f, dims.product, on_p, "Product_Key", null_safe, salt)
     f = lookup_key(f, dims.location, on_l, "Location_Key", null_safe, salt)
     return f.select(*FACT_COLUMNS)
@@ -169,3 +173,25 @@ def build_star(spark: SparkSession, clean: DataFrame, join_keys: str = "partial"
     """Dimensions, calendar and fact over ``clean`` (lazy apart from key numbering)."""
     dims = build_dimensions(clean)
     return Star(clean, dims, dim_date(spark, start, end), fact_orders(clean, dims, join_keys))
+
+
+def weighted_fact(spark: SparkSession, clean: DataFrame, *needed: str) -> Star:
+    """The partial-key fact for reports that need only some dimensions (``customer``, ``product``, ``location``).
+
+    A line that matches several members of a dimension that is not needed stays one row, and its
+    weight counts the fact rows that it stands for. Reports weigh their sums and counts, so totals
+    equal those of ``fact_orders`` without its rows ever being built. Customers always match once.
+    """
+    dims = Dimensions(**{n: {"customer": dim_customer, "product": dim_product, "location": dim_location}[n](clean) for n in needed})
+    fact, weight = clean, F.lit(1).cast("bigint")
+    for name, attrs in (("product", PRODUCT_ATTRS), ("location", LOCATION_ATTRS)):
+        if name not in needed:
+            on, count = PARTIAL_JOIN[name], f"_{name}s"
+            members = clean.select(*attrs).distinct().dropna(subset=on)
+            several = members.groupBy(*on).agg(F.count(F.lit(1)).alias(count)).where(F.col(count) > 1)
+            fact, weight = join_group_stats(fact, several, on), weight * F.coalesce(count, F.lit(1))
+    fact = fact.withColumn(WEIGHT, weight)
+    for name in needed:
+        fact = lookup_key(fact, getattr(dims, name), PARTIAL_JOIN[name], f"{name.capitalize()}_Key", False,
+                          ["Row_ID", "Order_Date", "Sales", "Profit"])
+    return Star(clean, dims, dim_date(spark), fact.select(*[c for c in FACT_COLUMNS if c in fact.columns], WEIGHT))
