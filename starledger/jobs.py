@@ -3,13 +3,15 @@
 Each job takes a ``SparkSession`` and the folder holding the source tables
 (``retail_lines.parquet``, the line table; ``retail_export.parquet``, the
 all-text spreadsheet export; ``line_changes.parquet``, the change feed) and
-returns a DataFrame. Jobs that store tables take an output folder; without one
-they use a fresh folder under the session's checkpoint folder.
+returns a DataFrame. Jobs that store tables put them into a folder of their own in
+the session's warehouse, or into the output folder that they are given; a rerun
+replaces what is there.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +27,14 @@ from starledger.plans.star import dim_customer as _dim_customer
 from starledger.plans.star import dim_location as _dim_location
 from starledger.plans.star import dim_product as _dim_product
 from starledger.plans.star import fact_orders as _fact_orders
+from starledger.plans.views import DATABASE, VIEWS, publish_views
 from starledger.sources.export import export_parse_errors as _export_parse_errors
 from starledger.sources.export import ingest_export
 from starledger.sources.schema import schema_report, source_columns
-from starledger.sources.storage import read_source, scratch_path
-from starledger.sources.versions import Store, stored_results
+from starledger.sources.storage import read_source
+from starledger.sources.versions import Store, results_path
+
+log = logging.getLogger(__name__)
 
 LINES, EXPORT, CHANGES = "retail_lines", "retail_export", "line_changes"
 
@@ -51,31 +56,43 @@ def _weighted(spark, folder, *needed):
     return weighted_fact(spark, _clean(spark, folder), *needed)
 
 
+def _results(spark: SparkSession, out_dir: str | None, name: str) -> Store:
+    """The store in ``out_dir``, or the one that this job's results always go to."""
+    return Store(spark, out_dir or results_path(spark, name))
+
+
+def _stored(name: str, rows: DataFrame) -> DataFrame:
+    """Replace the stored result ``name`` by ``rows`` and return it as stored."""
+    return _results(rows.sparkSession, None, name).replace(name, rows)
+
+
 # --- cleaning and star schema ------------------------------------------------
 
 def clean_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The 27-column cleaned line table the star schema is built from."""
-    return _clean(spark, folder)
+    """The 27-column cleaned line table the star schema is built from; logs its row count."""
+    found = _stored("clean_sales_lines", _clean(spark, folder))
+    log.info("clean_sales_lines: %d rows", found.count())
+    return found
 
 
 def quarantine_dropped_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines the cleaning drops, with the missing required columns, so none vanish silently."""
-    return dropped_lines(lines(spark, folder))
+    return _stored("quarantine_dropped_lines", dropped_lines(lines(spark, folder)))
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Customer dimension: distinct (name, segment) pairs with dense keys."""
-    return _dim_customer(_clean(spark, folder)).df
+    return _stored("dim_customer", _dim_customer(_clean(spark, folder)).df)
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Product dimension: distinct (name, category, sub-category) tuples with dense keys."""
-    return _dim_product(_clean(spark, folder)).df
+    return _stored("dim_product", _dim_product(_clean(spark, folder)).df)
 
 
 def dim_location(spark: SparkSession, folder: str) -> DataFrame:
     """Location dimension: distinct (country, state, city, region) tuples with dense keys."""
-    return _dim_location(_clean(spark, folder)).df
+    return _stored("dim_location", _dim_location(_clean(spark, folder)).df)
 
 
 def calendar(spark: SparkSession, folder: str | None = None) -> DataFrame:
@@ -83,16 +100,23 @@ def calendar(spark: SparkSession, folder: str | None = None) -> DataFrame:
     return dim_date(spark)
 
 
+def _stored_fact(spark: SparkSession, folder: str, join_keys: str) -> DataFrame:
+    """Replace a stored fact, split by order year, together with its dimensions; returns the fact."""
+    store, clean = _results(spark, None, f"fact_orders_{join_keys}"), _clean(spark, folder)
+    base, dims = store.current(), build_dimensions(clean)
+    tables = {f"dim_{n}": store.write(f"dim_{n}", getattr(dims, n).df) for n in ("customer", "product", "location")}
+    fact = store.write("fact_orders", _fact_orders(clean, dims, join_keys), F.col("Order_Year").cast("string"))
+    return store.read("fact_orders", version=store.commit(base, tables | {"fact_orders": fact}))
+
+
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Line-item fact joined on partial keys (fan-out kept), as the KPI reports read it."""
-    clean = _clean(spark, folder)
-    return _fact_orders(clean, build_dimensions(clean), "partial")
+    return _stored_fact(spark, folder, "partial")
 
 
 def fact_orders_full_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Line-item fact joined on every attribute: exactly one fact row per cleaned line."""
-    clean = _clean(spark, folder)
-    return _fact_orders(clean, build_dimensions(clean), "full")
+    return _stored_fact(spark, folder, "full")
 
 
 def reconcile_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +133,8 @@ def reconcile_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_star_schema(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Whole build: clean, dimensions, calendar and fact stored; returns the row reconciliation."""
-    return pl.build_star_schema(spark, lines(spark, folder), out_dir or scratch_path(spark, "star"))
+    found = pl.build_star_schema(spark, lines(spark, folder), out_dir or results_path(spark, "star"))
+    return spark.createDataFrame(found.collect(), found.schema)  # one row, which a later build must not change
 
 
 REFRESH_FROM = dt.datetime(2015, 12, 1, tzinfo=dt.timezone.utc)
@@ -117,11 +142,6 @@ FAULTY_LOAD = (dt.datetime(2015, 11, 1, tzinfo=dt.timezone.utc), dt.datetime(201
 MONTHLY = ("Order_YearMonth", "Lines", "Total_Sales", "Total_Profit", "Total_Units")
 
 
-def _results(spark: SparkSession, out_dir: str | None, name: str) -> Store:
-    """The store in ``out_dir``, or the one that this job's results always go to."""
-    return Store(spark, out_dir or f"{stored_results(spark).root}/{name}")
-
-
 def nightly_refresh(spark: SparkSession, folder: str, out_dir: str | None = None, since: dt.datetime = REFRESH_FROM) -> DataFrame:
     """Store the star schema of all lines loaded before ``since``, then add the later ones; returns the monthly totals."""
     store, source = _results(spark, out_dir, "nightly_star"), lines(spark, folder)
@@ -204,8 +224,25 @@ def sales_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_kpi_views(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the ten reports as session views and stored tables."""
-    return pl.publish_kpi_views(spark, _star(spark, folder), out_dir or scratch_path(spark, "reports"))
+    """Store the star schema once and publish the ten reports over it as session views and stored tables."""
+    out = out_dir or results_path(spark, "reports")
+    pl.build_star_schema(spark, lines(spark, folder), f"{out}/star")
+    return pl.publish_kpi_views(spark, pl.load_star(spark, f"{out}/star"), f"{out}/reports")
+
+
+def dashboard_readback(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store the star schema, publish ten lasting report views and read each by name from a session that registers nothing."""
+    star = out_dir or results_path(spark, "dashboard_star")
+    pl.build_star_schema(spark, lines(spark, folder), star)
+    publish_views(spark, star)
+    reader, rows = spark.newSession(), []
+    for name in VIEWS:
+        view = reader.table(f"{DATABASE}.{name}")
+        sums = [next((F.sum(c) for c in view.columns if c in names), F.lit(None)) for names in
+                (("Total_Revenue", "Total_Sales", "TotalSales"), ("Total_Profit", "TotalProfit"))]
+        rows.append((name, *view.agg(F.count(F.lit(1)), *sums).first()))
+    return spark.createDataFrame(rows, "View_Name string, Row_Count bigint, Sales decimal(38,2), Profit decimal(38,2)").withColumns(
+        {c: F.col(c).cast("decimal(28,2)") for c in ("Sales", "Profit")})
 
 
 # --- further reports ---------------------------------------------------------
@@ -441,27 +478,31 @@ def changes_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_sales_export(spark: SparkSession, folder: str) -> DataFrame:
     """The export as a typed source table (strict parsing; bad cells become null)."""
-    return ingest_export(export_table(spark, folder))
+    return _stored("ingest_sales_export", ingest_export(export_table(spark, folder)))
 
 
 def export_parse_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Export cells that hold a value but do not parse to their type."""
-    return _export_parse_errors(export_table(spark, folder))
+    return _stored("export_parse_errors", _export_parse_errors(export_table(spark, folder)))
 
 
 def combine_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The line table and the typed export as one source table."""
-    return source_columns(lines(spark, folder)).unionByName(ingest_sales_export(spark, folder))
+    return source_columns(lines(spark, folder)).unionByName(ingest_export(export_table(spark, folder)))
 
 
-def apply_line_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The line table with the change feed merged (latest change per line wins)."""
+def _changed_lines(spark, folder):
     return merge_change_feed(lines(spark, folder), changes_table(spark, folder))
 
 
+def apply_line_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored line table after merging the change feed into it (latest change per line wins)."""
+    return _stored("changed_lines", _changed_lines(spark, folder))
+
+
 def kpi_summary_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Executive summary recomputed after merging the change feed."""
-    merged = apply_line_changes(spark, folder)
+    merged = _changed_lines(spark, folder)
     return kpis.kpi_summary(weighted_fact(spark, clean_sales(merged), "customer").fact)
 
 
@@ -469,7 +510,7 @@ def full_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -
     """Whole refresh: export, merge, changes, star schema and reports; returns reconciliation counts."""
     return pl.full_refresh(
         spark, lines(spark, folder), export_table(spark, folder), changes_table(spark, folder),
-        out_dir or scratch_path(spark, "refresh"),
+        out_dir or results_path(spark, "refresh"),
     )
 
 

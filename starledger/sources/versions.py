@@ -120,15 +120,15 @@ class Store:
         out.close()
         return made
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
         """Replace a whole table by ``rows`` and return it as stored."""
         base = self.current()
-        return self.read(table, version=self.commit(base, {table: self.write(table, rows)}))
+        return self.read(table, version=self.commit(base, {table: self.write(table, rows, part)}))
 
 
-def stored_results(spark: SparkSession) -> Store:
-    """The store of the ready-to-run jobs' results, in the session's shared warehouse folder."""
-    return Store(spark, os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "starledger_results"))
+def results_path(spark: SparkSession, job: str) -> str:
+    """Where the results of a ready-to-run job always go: a folder in the session's shared warehouse."""
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "starledger_results", job)
 
 
 def part_of(column: str, parts: int) -> Column:
