@@ -16,8 +16,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.operators.changes import merge_change_feed
-from starledger.plans import kpis, prepare, quality, refresh
+from starledger.operators.changes import line_versions, merge_change_feed
+from starledger.plans import customers, kpis, prepare, quality, refresh
+from starledger.plans import cube as _cube
+from starledger.plans import forecast as _forecast
 from starledger.plans import pipeline as pl
 from starledger.plans.clean import clean_sales, dedupe_then_clean, dropped_lines
 from starledger.plans.star import (
@@ -30,6 +32,7 @@ from starledger.plans.star import fact_orders as _fact_orders
 from starledger.plans.views import DATABASE, VIEWS, publish_views
 from starledger.sources.export import export_parse_errors as _export_parse_errors
 from starledger.sources.export import ingest_export
+from starledger.sources.ingest import import_sales_files, write_text_files
 from starledger.sources.schema import schema_report, source_columns
 from starledger.sources.storage import read_source
 from starledger.sources.versions import Store, results_path
@@ -365,6 +368,26 @@ def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's measures at every drill-down level of year, region, category and segment."""
+    return _cube.kpi_cube(_clean(spark, folder))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each first-order month come back, and what they spend, in the months after."""
+    return customers.customer_cohorts(_clean(spark, folder))
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Product groups that customers order on the same day, for cross-selling."""
+    return customers.bought_together(_clean(spark, folder))
+
+
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next year's monthly sales per product group, with a test on the last known year."""
+    return _forecast.sales_forecast(_clean(spark, folder))
+
+
 # --- data quality ------------------------------------------------------------
 
 def source_schema_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -500,6 +523,18 @@ def apply_line_changes(spark: SparkSession, folder: str) -> DataFrame:
     return _stored("changed_lines", _changed_lines(spark, folder))
 
 
+def line_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored history of every line: all its versions, each with its period of validity."""
+    return _stored("line_history", line_versions(lines(spark, folder), changes_table(spark, folder)))
+
+
+def import_sales_file(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the export as comma-separated text files and load them as the stored source table."""
+    path = f"{out_dir or results_path(spark, 'sales_files')}/text"
+    write_text_files(export_table(spark, folder), path)
+    return _stored("imported_lines", import_sales_files(spark, path))
+
+
 def kpi_summary_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Executive summary recomputed after merging the change feed."""
     merged = _changed_lines(spark, folder)

@@ -60,7 +60,7 @@ def merged(names=tuple(_PARTIALS)) -> list[Column]:
     return [F.sum(n).alias(n) for n in names]
 
 
-def _finals(spec: list[str]) -> list[Column]:
+def finals(spec: list[str]) -> list[Column]:
     """Final report columns from merged partials, by report column name."""
     defs = {
         "Total_Sales": F.col("_sales").cast(m.MONEY_TOTAL),
@@ -116,7 +116,7 @@ def sales_by_month(fact: DataFrame) -> DataFrame:
     keys = ["Order_Year", "Order_Month", "Order_Month_Name", "Order_YearMonth"]
     return (
         partial_rollup(fact, keys)
-        .select(*keys, *_finals(["Total_Sales", "Total_Profit", "Total_Units", "Total_Orders", "Margin_Pct"]))
+        .select(*keys, *finals(["Total_Sales", "Total_Profit", "Total_Units", "Total_Orders", "Margin_Pct"]))
         .orderBy("Order_YearMonth")
     )
 
@@ -128,7 +128,7 @@ def sales_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     return (
         _join_dim(by_key, dim_product, "Product_Key", attrs)
         .groupBy(*attrs).agg(*merged())
-        .select(*attrs, *_finals(["Total_Sales", "Total_Profit", "Total_Units", "Order_Count", "Margin_Pct"]))
+        .select(*attrs, *finals(["Total_Sales", "Total_Profit", "Total_Units", "Order_Count", "Margin_Pct"]))
         .orderBy(F.desc("Total_Sales"), *attrs)
     )
 
@@ -140,7 +140,7 @@ def sales_by_region(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     return (
         _join_dim(by_key, dim_location, "Location_Key", attrs)
         .groupBy(*attrs).agg(*merged())
-        .select(*attrs, *_finals(["Total_Sales", "Total_Profit", "Order_Count", "Margin_Pct"]))
+        .select(*attrs, *finals(["Total_Sales", "Total_Profit", "Order_Count", "Margin_Pct"]))
         .orderBy(F.desc("Total_Sales"), *attrs)
     )
 
@@ -155,7 +155,7 @@ def sales_by_segment(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
         .select(
             "Segment",
             F.col("Customer_Count").cast("bigint"),
-            *_finals(["Order_Count", "Total_Sales", "Total_Profit", "Avg_Order_Value", "Margin_Pct"]),
+            *finals(["Order_Count", "Total_Sales", "Total_Profit", "Avg_Order_Value", "Margin_Pct"]),
         )
     )
 
@@ -166,7 +166,7 @@ def top_customers(fact: DataFrame, dim_customer: DataFrame, n: int = 10) -> Data
     by_key = partial_rollup(fact.where(F.col("Customer_Key").isNotNull()), ["Customer_Key"])
     return (
         _join_dim(by_key, dim_customer, "Customer_Key", attrs)
-        .select(*attrs, *_finals(["Order_Count", "Total_Sales", "Total_Profit", "Margin_Pct"]))
+        .select(*attrs, *finals(["Order_Count", "Total_Sales", "Total_Profit", "Margin_Pct"]))
         .orderBy(F.desc_nulls_last("Total_Sales"), F.asc_nulls_first("Customer_Name"),
                  F.asc_nulls_first("Segment"))
         .limit(n)
@@ -184,11 +184,11 @@ def shipping_analysis(fact: DataFrame) -> DataFrame:
     )
     return agg.select(
         "Ship_Mode",
-        *_finals(["Order_Count"]),
+        *finals(["Order_Count"]),
         m.truncated_mean("_days", "_days_n").alias("Avg_Days_To_Ship"),
         F.col("Min_Days").cast("int"),
         F.col("Max_Days").cast("int"),
-        *_finals(["Total_Sales", "Total_Profit"]),
+        *finals(["Total_Sales", "Total_Profit"]),
     )
 
 
@@ -209,7 +209,7 @@ def sales_by_ship_month(fact: DataFrame) -> DataFrame:
     )
     return agg.select(
         "Ship_YearMonth",
-        *_finals(["Order_Count", "Total_Sales", "Total_Profit"]),
+        *finals(["Order_Count", "Total_Sales", "Total_Profit"]),
         m.truncated_mean("_days", "_days_n").alias("Avg_Days_To_Ship"),
         F.col("Max_Days").cast("int"),
         F.col("_carried").cast("bigint").alias("Carried_Over_Lines"),
@@ -224,9 +224,9 @@ def discount_impact(fact: DataFrame) -> DataFrame:
     )
     return agg.select(
         "Discount_Tier",
-        *_finals(["Order_Count", "Total_Sales", "Total_Profit"]),
+        *finals(["Order_Count", "Total_Sales", "Total_Profit"]),
         m.exact_mean(F.col("_disc") * 100, "_disc_n", 1, "decimal(10,1)", scale=4).alias("Avg_Discount_Pct"),
-        *_finals(["Margin_Pct", "Loss_Transactions"]),
+        *finals(["Margin_Pct", "Loss_Transactions"]),
     )
 
 
@@ -236,7 +236,7 @@ def yoy_comparison(fact: DataFrame) -> DataFrame:
     The window runs over the yearly rollup (one row per year), never over lines.
     """
     yearly = partial_rollup(fact, ["Order_Year"]).select(
-        "Order_Year", *_finals(["Total_Sales", "Total_Profit", "Total_Units", "Total_Orders"])
+        "Order_Year", *finals(["Total_Sales", "Total_Profit", "Total_Units", "Total_Orders"])
     )
     w = Window.orderBy("Order_Year")
     return yearly.select(
@@ -276,7 +276,7 @@ def top_products(fact: DataFrame, dim_product: DataFrame, n: int = 10) -> DataFr
     attrs = ["Product_Name", "Category", "Sub_Category"]
     return (
         _product_rollup(fact, [], dim_product, attrs)
-        .select(*attrs, *_finals(["Order_Count", "Total_Units", "Total_Sales", "Total_Profit", "Margin_Pct"]))
+        .select(*attrs, *finals(["Order_Count", "Total_Units", "Total_Sales", "Total_Profit", "Margin_Pct"]))
         .orderBy(F.desc_nulls_last("Total_Sales"), *[F.asc_nulls_first(a) for a in attrs])
         .limit(n)
     )
@@ -288,7 +288,7 @@ def loss_making_products(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     return (
         _product_rollup(fact, [], dim_product, attrs)
         .where(F.col("_profit") < 0)
-        .select(*attrs, *_finals(["Order_Count", "Total_Sales", "Total_Profit", "Loss_Lines"]))
+        .select(*attrs, *finals(["Order_Count", "Total_Sales", "Total_Profit", "Loss_Lines"]))
     )
 
 
@@ -298,7 +298,7 @@ def discount_tier_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFr
         _product_rollup(fact, ["Discount_Tier"], dim_product, ["Category"])
         .groupBy("Category", "Discount_Tier").agg(*merged())
         .select("Category", "Discount_Tier",
-                *_finals(["Order_Count", "Total_Sales", "Total_Profit", "Margin_Pct", "Loss_Transactions"]))
+                *finals(["Order_Count", "Total_Sales", "Total_Profit", "Margin_Pct", "Loss_Transactions"]))
     )
 
 
@@ -308,7 +308,7 @@ def monthly_sales_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFr
         _product_rollup(fact, ["Order_YearMonth"], dim_product, ["Category"])
         .groupBy("Order_YearMonth", "Category").agg(*merged())
         .select("Order_YearMonth", "Category",
-                *_finals(["Total_Sales", "Total_Profit", "Total_Units", "Order_Count", "Margin_Pct"]))
+                *finals(["Total_Sales", "Total_Profit", "Total_Units", "Order_Count", "Margin_Pct"]))
     )
 
 
@@ -317,7 +317,7 @@ def yoy_by_category(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     yearly = (
         _product_rollup(fact, ["Order_Year"], dim_product, ["Category"])
         .groupBy("Category", "Order_Year").agg(*merged(["_sales", "_profit"]))
-        .select("Category", "Order_Year", *_finals(["Total_Sales", "Total_Profit"]))
+        .select("Category", "Order_Year", *finals(["Total_Sales", "Total_Profit"]))
     )
     w = Window.partitionBy("Category").orderBy("Order_Year")
     return yearly.withColumn("Prev_Year_Sales", F.lag("Total_Sales").over(w)).withColumn(
@@ -343,7 +343,7 @@ def sales_mom_growth(monthly: DataFrame) -> DataFrame:
 def profit_status_summary(fact: DataFrame) -> DataFrame:
     """Lines, sales, profit and share of lines per profit status."""
     agg = partial_rollup(fact, ["Profit_Status"]).select(
-        "Profit_Status", *_finals(["Order_Count", "Total_Sales", "Total_Profit"])
+        "Profit_Status", *finals(["Order_Count", "Total_Sales", "Total_Profit"])
     )
     total = F.sum("Order_Count").over(Window.partitionBy())
     return agg.withColumn(
@@ -367,7 +367,7 @@ def customer_order_span(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     )
     return _join_dim(by_key, dim_customer, "Customer_Key", ["Customer_Name", "Segment"]).select(
         "Customer_Name", "Segment", "First_Order_Date", "Last_Order_Date",
-        F.col("Active_Days").cast("bigint"), *_finals(["Order_Count", "Total_Sales"]),
+        F.col("Active_Days").cast("bigint"), *finals(["Order_Count", "Total_Sales"]),
     )
 
 
@@ -381,7 +381,7 @@ def segment_region_matrix(fact: DataFrame, dim_customer: DataFrame,
     )
     return (
         joined.groupBy("Segment", "Region").agg(*merged())
-        .select("Segment", "Region", *_finals(["Order_Count", "Total_Sales", "Total_Profit", "Margin_Pct"]))
+        .select("Segment", "Region", *finals(["Order_Count", "Total_Sales", "Total_Profit", "Margin_Pct"]))
     )
 
 
@@ -407,7 +407,7 @@ def slice_kpis(fact: DataFrame, dims: dict[str, DataFrame], by: list[str],
         rolled = rolled.join(dims[key].select(key, *attrs), key, "left")
     return (
         rolled.groupBy(*by).agg(*merged())
-        .select(*by, *_finals(["Total_Sales", "Total_Profit", "Total_Units", "Order_Count", "Margin_Pct"]))
+        .select(*by, *finals(["Total_Sales", "Total_Profit", "Total_Units", "Order_Count", "Margin_Pct"]))
     )
 
 
@@ -442,7 +442,7 @@ def sales_by_weekday(fact: DataFrame, calendar: DataFrame,
     attrs = ["Weekday_Number", "Weekday_Name", "Day_Type"]
     return (
         _with_calendar(fact, calendar, attrs, days).groupBy(*attrs).agg(*merged())
-        .select(*attrs, *_finals(["Order_Count", "Total_Sales", "Total_Profit", "Margin_Pct"]))
+        .select(*attrs, *finals(["Order_Count", "Total_Sales", "Total_Profit", "Margin_Pct"]))
     )
 
 
@@ -451,7 +451,7 @@ def sales_by_week_number(fact: DataFrame, calendar: DataFrame,
     attrs = ["Year", "Week_Number"]
     return (
         _with_calendar(fact, calendar, attrs, days).groupBy(*attrs).agg(*merged())
-        .select(*attrs, *_finals(["Order_Count", "Total_Sales", "Total_Profit"]))
+        .select(*attrs, *finals(["Order_Count", "Total_Sales", "Total_Profit"]))
     )
 
 
@@ -460,7 +460,7 @@ def sales_by_quarter(fact: DataFrame, calendar: DataFrame,
     attrs = ["Year", "Quarter_Label"]
     return (
         _with_calendar(fact, calendar, attrs, days).groupBy(*attrs).agg(*merged())
-        .select(*attrs, *_finals(["Total_Sales", "Total_Profit", "Total_Units", "Order_Count", "Margin_Pct"]))
+        .select(*attrs, *finals(["Total_Sales", "Total_Profit", "Total_Units", "Order_Count", "Margin_Pct"]))
     )
 
 

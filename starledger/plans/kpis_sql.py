@@ -240,3 +240,12 @@ STREAM_SALES_BY_MONTH_SQL = STAR_CTE + (
     f"SELECT Order_YearMonth, {money('sum(Sales)')} AS Total_Sales, {money('sum(Profit)')} AS Total_Profit, "
     "CAST(sum(Quantity) AS BIGINT) AS Total_Units, CAST(count(*) AS BIGINT) AS Lines FROM clean GROUP BY ALL"
 )
+
+KPI_CUBE_SQL = STAR_CTE + """, wide AS (
+    SELECT f.*, l.Region, p.Category, c.Segment FROM fact_orders f LEFT JOIN dim_location l USING (Location_Key)
+    LEFT JOIN dim_product p USING (Product_Key) LEFT JOIN dim_customer c USING (Customer_Key))
+SELECT concat_ws('+', CASE WHEN grouping(Order_Year) = 0 THEN 'Order_Year' END, CASE WHEN grouping(Region) = 0 THEN 'Region' END,
+                 CASE WHEN grouping(Category) = 0 THEN 'Category' END, CASE WHEN grouping(Segment) = 0 THEN 'Segment' END) AS Level,
+       Order_Year, Region, Category, Segment, count(Row_ID), count(DISTINCT Customer_Key), sum(Sales) AS s, sum(Profit) AS p, sum(Quantity),
+       round(sum(Profit)::DECIMAL(20,2) * 100 / nullif(sum(Sales), 0), 2)::DECIMAL(18,2)
+FROM wide GROUP BY CUBE (Order_Year, Region, Category, Segment)"""

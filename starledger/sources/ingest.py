@@ -9,6 +9,7 @@ does not parse becomes null, never an error and never a guess.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,3 +89,37 @@ def write_sales_csv(df: DataFrame, path: str, date_format: str = EXPORT_DATE_FOR
     (out.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
+
+
+def write_text_files(table: DataFrame, path: str, files: int = 8) -> None:
+    """Write text columns as comma-separated files, with spaces for underscores in the header; nulls are left empty."""
+    claim_folder(table.sparkSession, path)
+    named = table.toDF(*[c.replace("_", " ") for c in table.columns])
+    (named.repartition(files).write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
+     .option("nullValue", "").option("emptyValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
+
+
+def import_sales_files(spark: SparkSession, path: str) -> DataFrame:
+    """Load comma-separated files of sales lines, each with a header, as a typed source table.
+
+    Columns are found by their names, in whatever order each file has them. Cells may hold commas,
+    doubled quotes and line breaks if they are quoted; an empty cell is null. A file is read by one
+    task, as a line break may be part of a cell, so very large exports should come in several files.
+    """
+    names = [n for n, _ in SOURCE_FIELDS]
+    reader = (spark.read.option("quote", '"').option("escape", '"').option("multiLine", True).option("nullValue", "").option("emptyValue", "")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    cells = [f"c{i}" for i in range(len(names))]
+    # Only a header has all column names in one row.
+    written = F.transform(F.array(*cells), lambda c: F.regexp_replace(F.trim(c), r"[\s\-]+", "_"))
+    rows = reader.schema(", ".join(f"{c} string" for c in cells)).csv(path)
+    headers = rows.select(written.alias("header"), F.col("_metadata.file_path").alias("file")).where(
+        F.array_sort("header") == F.array(*[F.lit(n) for n in sorted(names)])).distinct()
+    files: dict[tuple[str, ...], list[str]] = {}
+    for r in headers.collect():  # one row for each file
+        files.setdefault(tuple(r["header"]), []).append(r["file"])
+    tables = [reader.option("header", True).schema(", ".join(f"`{c}` string" for c in header)).csv(paths).select(*names)
+              for header, paths in sorted(files.items())]
+    text = reduce(DataFrame.union, tables) if tables else spark.createDataFrame([], ", ".join(f"{n} string" for n in names))
+    return ingest_export(text.select(*[F.nullif(F.col(n), F.lit("")).alias(n) for n in names]))
