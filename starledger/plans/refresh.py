@@ -126,9 +126,8 @@ def withdraw(store: Store, faulty: Column) -> Version:
     if not years:
         return base
     touched = store.read("fact", years, base)
-    removed, kept = touched.where(is_faulty), store.write("fact", touched.where(~is_faulty), _year())
-    parts = {y: f for y, f in base.tables["fact"].parts.items() if y not in years} | kept.parts
-    tables = {"fact": Table(kept.schema, parts)}
+    removed = touched.where(is_faulty)
+    tables = {"fact": store.rewritten("fact", touched.where(~is_faulty), _year(), years, base)}
     left = store.read("fact", version=Version(0, tables))
     for name, (key, _) in DIMENSIONS.items():
         unused = removed.select(key).distinct().join(left.select(key), key, "left_anti")

@@ -105,6 +105,11 @@ class Store:
             parts |= self.write(table, together, part).parts
         return Table(old.schema, parts)
 
+    def rewritten(self, table: str, rows: DataFrame, part: Column, touched: Iterable[str], version: Version) -> Table:
+        """``table`` with the ``touched`` parts replaced by ``rows``; a part without rows goes, all others keep their files."""
+        new, gone = self.write(table, rows, part), set(touched)
+        return Table(new.schema, {p: f for p, f in version.tables[table].parts.items() if p not in gone} | new.parts)
+
     def commit(self, base: Version, tables: dict[str, Table], notes: dict | None = None) -> Version:
         """Make a new version of ``base`` with some tables and notes replaced. Fails if another job was faster."""
         newest = self.current()
