@@ -29,12 +29,13 @@ def line_tokens(line: Column) -> Column:
     words = F.array_remove(F.split(F.translate(F.lower(line), "\t\r\f\v", "    "), " "), "")
 
     def shingles(w: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(w) - (WIDTH - 1))
-        return F.when(F.size(w) >= WIDTH, F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, WIDTH))))).when(
+        starts = F.sequence(F.lit(0), F.size(w) - WIDTH)
+        return F.when(F.size(w) >= WIDTH, F.array_distinct(F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(WIDTH)])))).when(
             F.size(w) > 0, F.array(F.xxhash64(w)))
 
-    # Through an array of one element, so that the words are split once.
-    return F.transform(F.array(words), shingles)[0]
+    # Through arrays of one element, so that the words are split and hashed once.
+    hashed = F.transform(F.array(words), lambda w: F.transform(w, lambda x: F.xxhash64(x)))
+    return F.transform(hashed, shingles)[0]
 
 
 def _ceil(numerator: Column, denominator: int) -> Column:
@@ -64,12 +65,14 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         _lines(documents).where(F.trim(F.translate("words", "\t\r\f\v", "    ")) != "")
         .select("known", "doc_id", "line", F.inline(sketch)), "lines")
     at = F.struct("known", "doc_id", "line")
-    firsts = stored(lines.groupBy("key", "check").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("copies")), "firsts")
+    firsts = stored(lines.groupBy("key", "check").agg(
+        F.min(at).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("prefix").alias("prefix")), "firsts")
     hot = firsts.where("copies > 1").select("key", "check", "first")
     copies = lines.select("known", "doc_id", "line", "key", "check").join(hot, ["key", "check"]).where(at != F.col("first")).select("known", "doc_id", "line")
 
     # Tokens that start two different lines, in the order of the hashes, and the lines that they start.
-    starts = lines.select("key", F.explode("prefix").alias("token"))
+    # Dealt out by token here, they move once for both the count and the join.
+    starts = firsts.select("key", F.explode("prefix").alias("token")).repartition("token")
     shared = starts.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("token")
     close = starts.join(shared, "token", "left_semi").select("key").distinct()
     wanted = stored(firsts.join(close, "key", "left_semi").select("first.*"), "wanted")
