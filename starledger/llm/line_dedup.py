@@ -65,14 +65,13 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         _lines(documents).where(F.trim(F.translate("words", "\t\r\f\v", "    ")) != "")
         .select("known", "doc_id", "line", F.inline(sketch)), "lines")
     at = F.struct("known", "doc_id", "line")
-    firsts = stored(lines.groupBy("key", "check").agg(
-        F.min(at).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("prefix").alias("prefix")), "firsts")
+    firsts = stored(lines.groupBy("key", "check").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("copies")), "firsts")
     hot = firsts.where("copies > 1").select("key", "check", "first")
     copies = lines.select("known", "doc_id", "line", "key", "check").join(hot, ["key", "check"]).where(at != F.col("first")).select("known", "doc_id", "line")
 
     # Tokens that start two different lines, in the order of the hashes, and the lines that they start.
     # Dealt out by token here, they move once for both the count and the join.
-    starts = firsts.select("key", F.explode("prefix").alias("token")).repartition("token")
+    starts = lines.select("key", F.explode("prefix").alias("token")).repartition("token")
     shared = starts.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("token")
     close = starts.join(shared, "token", "left_semi").select("key").distinct()
     wanted = stored(firsts.join(close, "key", "left_semi").select("first.*"), "wanted")
