@@ -60,6 +60,15 @@ def _row_bytes(df: DataFrame) -> Column:
     return total.cast("long")
 
 
+def _by_range(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """Rows dealt out by ranges of their order.
+
+    Without a number of partitions, adaptive execution joins neighbouring ranges by their measured size,
+    so a small table doesn't become as many tasks and files as the session has shuffle partitions.
+    """
+    return df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+
+
 def assign_dense_keys(df: DataFrame, order_cols: list[str], key_name: str,
                       partitions: int | None = None) -> KeyedTable:
     """Number the rows of ``df`` 1..N ascending by ``order_cols`` (nulls first).
@@ -69,10 +78,9 @@ def assign_dense_keys(df: DataFrame, order_cols: list[str], key_name: str,
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     cols = df.columns
-    frozen = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    frozen = _by_range(df, order, partitions).sortWithinPartitions(*order).checkpoint(eager=True)
     positioned = frozen.select(
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"),
@@ -114,10 +122,9 @@ def running_total(df: DataFrame, order_cols: list[str], weight_col: str, out_col
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     frozen = (
-        df.repartitionByRange(n, *order)
+        _by_range(df, order, partitions)
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
