@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators.changes import line_versions, merge_change_feed
-from starledger.plans import customers, kpis, prepare, quality, refresh
+from starledger.plans import customers, effects, kpis, prepare, quality, refresh, returning
 from starledger.plans import cube as _cube
 from starledger.plans import forecast as _forecast
 from starledger.plans import pipeline as pl
 from starledger.plans.clean import clean_sales, dedupe_then_clean, dropped_lines
+from starledger.plans.customer_master import customer_master as _customer_master
 from starledger.plans.star import (
     build_dimensions, build_star, calendar_days, dim_date, weighted_fact,
 )
@@ -559,3 +560,30 @@ def lines_with_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return read_source(spark, folder, "account_lines").join(accounts, "Account_ID", "left").select(
         "Line_ID", "Account_ID", "Order_Date", "Sales", F.coalesce("Account_Found", F.lit(False)).alias("Account_Found"),
         "Account_Name", "Segment", "Street", "City", "State", "Country", "Opened_On")
+
+
+def customer_master(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored master record of every customer, over all spellings of its name in lines, export and accounts.
+
+    The lookup from each received spelling to its customer is stored beside it, in the same step.
+    """
+    master, lookup = _customer_master(combine_sources(spark, folder), read_source(spark, folder, "accounts"))
+    store = _results(spark, None, "customer_master")
+    base = store.current()
+    tables = {"customer_master": store.write("customer_master", master), "customer_spellings": store.write("customer_spellings", lookup)}
+    return store.read("customer_master", version=store.commit(base, tables))
+
+
+def profit_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each product group's profit changed from one year to the next."""
+    return effects.profit_bridge(_clean(spark, folder))
+
+
+def discount_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How units and profit per line change with the discount, each product compared with itself."""
+    return effects.discount_effect(_clean(spark, folder))
+
+
+def customer_return_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each customer orders again next quarter, tested on the last known one."""
+    return returning.customer_return_forecast(_clean(spark, folder))

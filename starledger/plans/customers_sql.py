@@ -1,6 +1,7 @@
-"""Cohorts and shared baskets in SQL (used by tests)."""
+"""Cohorts, shared baskets and master records in SQL (used by tests)."""
 
 from starledger.plans.clean_sql import CLEAN_SALES_LINES_SQL
+from starledger.sources.export_sql import COMBINE_SOURCES_SQL
 
 CUSTOMER_COHORTS_SQL = f"""WITH clean AS ({CLEAN_SALES_LINES_SQL}), bought AS (
     SELECT Customer_Name, Segment, date_trunc('month', Order_Date) AS month, Sales,
@@ -22,3 +23,16 @@ pairs AS (
 SELECT p.a, p.b, x.n, y.n, p.n,
        p.n::DOUBLE * (SELECT count(*) FROM (SELECT DISTINCT Customer_Name, Segment, Order_Date FROM held)) / (x.n::DOUBLE * y.n)
 FROM pairs p JOIN singles x ON x.g = p.a JOIN singles y ON y.g = p.b"""
+
+CUSTOMER_MASTER_SQL = f"""WITH received AS (
+    SELECT Customer_Name AS spelling, 1 AS line, 0 AS account, Sales FROM ({COMBINE_SOURCES_SQL})
+    UNION ALL SELECT Account_Name, 0, 1, NULL FROM accounts
+), names AS (
+    SELECT *, nfc_normalize(trim(regexp_replace(spelling, '[\\p{{Z}}\\x09-\\x0D\\x{{85}}]+', ' ', 'g'))) AS name FROM received
+), customers AS (SELECT *, nfc_normalize(lower(name)) AS customer FROM names WHERE name <> ''),
+usual AS (
+    SELECT customer, name FROM customers GROUP BY customer, name
+    QUALIFY row_number() OVER (PARTITION BY customer ORDER BY count(*) DESC, name) = 1
+)
+SELECT u.name, count(DISTINCT spelling), sum(line), sum(account), sum(Sales)
+FROM customers c JOIN usual u USING (customer) GROUP BY customer, u.name"""

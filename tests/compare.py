@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("retail_lines", "retail_export", "line_changes")
+TABLES = ("retail_lines", "retail_export", "line_changes", "accounts")
 
 
 def duck(folder: str):
