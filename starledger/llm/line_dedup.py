@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.frames import stored
+from starledger.llm.frames import stored, unused
 
 WIDTH = 5
 # Similarity as a fraction of whole numbers, so that bounds are exact.
@@ -124,9 +124,9 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
 
     A document that loses lines and has nothing but white space left goes; null and empty texts stay.
     """
-    cut = repeated_lines(documents).groupBy("doc_id").agg(F.collect_set("line").alias("_cut"))
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_cut", i))
-    left = F.array_join(kept, "\n")
-    joined = documents.join(cut, "doc_id", "left").withColumn("_left", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(left))
-    gone = F.col("_cut").isNotNull() & ~F.col("_left").rlike(r"(?U)\S")
-    return joined.where(~gone).withColumn("text", F.col("_left")).select(*documents.columns)
+    cut, left = unused(documents, "cut", "left")
+    repeated = repeated_lines(documents).groupBy("doc_id").agg(F.collect_set("line").alias(cut))
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(cut, i))
+    joined = documents.join(repeated, "doc_id", "left").withColumn(left, F.when(F.col(cut).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+    gone = F.col(cut).isNotNull() & ~F.col(left).rlike(r"(?U)\S")
+    return joined.where(~gone).withColumn("text", F.col(left)).select(*documents.columns)

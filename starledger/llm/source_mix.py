@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.frames import stored
+from starledger.llm.frames import stored, unused
 
 # Without given weights, a source's target share is proportional to this power of its size.
 FLATTENING = 0.5
@@ -58,21 +58,21 @@ def mixed(documents: DataFrame, weights: dict[str, float] | None = None, size: f
     table. Null and empty texts count as one character. Rows that agree in doc_id and text share
     one draw.
     """
+    source, rate, row, copies, place = unused(documents, "of_source", "rate", "row", "copies", "place")
     # The few sources are stored first, so Spark knows their size and broadcasts them only if they are small.
-    rates = repetition_rates(documents, weights, size).select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
-    row = F.xxhash64(F.lit(seed), "doc_id", "text")
+    rates = repetition_rates(documents, weights, size).select(F.col("source").alias(source), F.col("rate").alias(rate))
 
     def drawn(part: Column) -> Column:
         """One part's count; independent parts add up to a count of the whole rate."""
-        uniform = F.shiftrightunsigned(F.xxhash64(part, "_row"), 11) * F.lit(2.0**-53)
-        return poisson_count(F.least(F.col("_rate") - part * _PART, F.lit(float(_PART))), uniform)
-
-    parts = F.sequence(F.lit(0), F.floor(F.col("_rate") / _PART).cast("int"))
-    copies = (
-        documents.join(rates, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_row", row)
-        .withColumn("_copies", F.aggregate(F.transform(parts, drawn), F.lit(0), lambda a, b: a + b))
-        .where("_copies > 0")
-        .withColumn("_place", F.explode(F.transform(F.sequence(F.lit(1), F.col("_copies")), lambda copy: F.xxhash64(F.lit("place"), copy, "_row"))))
+        uniform = F.shiftrightunsigned(F.xxhash64(part, row), 11) * F.lit(2.0**-53)
+        return poisson_count(F.least(F.col(rate) - part * _PART, F.lit(float(_PART))), uniform)
+
+    parts = F.sequence(F.lit(0), F.floor(F.col(rate) / _PART).cast("int"))
+    drawn_often = (
+        documents.join(rates, F.col("source").eqNullSafe(F.col(source)))
+        .withColumn(row, F.xxhash64(F.lit(seed), "doc_id", "text"))
+        .withColumn(copies, F.aggregate(F.transform(parts, drawn), F.lit(0), lambda a, b: a + b))
+        .where(F.col(copies) > 0)
+        .withColumn(place, F.explode(F.transform(F.sequence(F.lit(1), F.col(copies)), lambda copy: F.xxhash64(F.lit("place"), copy, row))))
     )
-    return copies.select(*documents.columns, "_place").repartition("_place").sortWithinPartitions("_place").drop("_place")
+    return drawn_often.select(*documents.columns, place).repartition(place).sortWithinPartitions(place).drop(place)

@@ -7,6 +7,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -125,6 +126,16 @@ def test_mix_reaches_its_weights_and_repeats_itself(spark):
     assert {r["source"] for r in mixed(documents(spark), size=50).collect()} == {None, "s"}
 
 
+def test_mix_keeps_columns_of_any_name(spark):
+    # Made up: other columns have the names that the job would give its own.
+    docs = spark.createDataFrame([(i, f"text {i}", "s") for i in range(50)], "doc_id long, text string, source string").withColumns(
+        {c: F.col("doc_id") * 2 for c in ("rate", "_rate", "Row", "copies", "place", "of_source")})
+    found = mixed(docs)
+    assert found.columns == docs.columns
+    rows = found.collect()
+    assert rows and all(set(tuple(r)[3:]) == {2 * r["doc_id"]} for r in rows)
+
+
 def test_best_paths_of_reply_trees(spark):
     rows = [("t", 1, None, 1.0), ("t", 2, 1, 5.0), ("t", 3, 1, 1.0), ("t", 4, 3, 9.0), ("t", 5, 99, None), ("u", 1, 2, 0.0), ("u", 2, 1, 0.0), (None, 1, None, 0.0)]
     messages = spark.createDataFrame(rows, "tree string, node long, parent long, score double")
