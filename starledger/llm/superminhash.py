@@ -12,21 +12,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from starledger.llm.components import connected_components
 from starledger.llm.frames import frozen, mix, stored, text_slices
-from starledger.llm.shingles import shingle_set
+from starledger.llm.shingles import common, shingle_set
 
 # 40 bands of 5 slots: a pair at similarity 0.75 shares no band with probability 2e-5.
 BANDS, ROWS = 40, 5
 SIMILARITY_PCT = 75
 # Elements whose permutations are held in memory at once.
 _ELEMENTS = 100_000
-# Shingles of one block of a group; two blocks are compared in a task.
-BLOCK_SHINGLES = 1_000_000
+# Shingles of one block of a group; two blocks are compared in a task. Comparing a document takes memory
+# however short it is, so each counts as some more shingles: a block holds 5,000 documents at most.
+BLOCK_SHINGLES, DOCUMENT_SHINGLES = 1_000_000, 200
 _TILE = 2048
 
 
@@ -139,6 +140,56 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield links()
 
 
+def _compare_with_lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link documents with the lead of their group, whose row comes before theirs."""
+    lead, known = None, np.empty(0, np.uint64)
+    for batch, texts in text_slices(batches):
+        found = []
+        for group, doc, text in zip(batch.column("lead").to_pylist(), batch.column("doc_id").to_pylist(), texts, strict=True):
+            words = shingle_set(text)
+            if doc == group:
+                lead, known = doc, words
+                continue
+            both = common(words, known)
+            if 100 * both >= SIMILARITY_PCT * (len(words) + len(known) - both):
+                found.append((doc, lead))
+        yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+
+def _linked(members: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the similar documents of each group; ``members`` has lead, doc_id and n (shingles).
+
+    A group that fits into one block is compared as it is. In a larger one, all are first compared
+    with the lead alone, which settles most copies. Those left are then compared with each other
+    and with the settled ones, two blocks at a time; settled ones need not meet again.
+    """
+    texts = documents.select("doc_id", "text")
+    hashed, weight = F.xxhash64("doc_id"), F.col("n") + DOCUMENT_SHINGLES
+
+    def blocks(of: Column) -> Column:
+        return F.coalesce(F.ceil(F.sum(F.when(of, weight)) / F.lit(BLOCK_SHINGLES)), F.lit(0)).cast("int")
+
+    sized = frozen(members.join(members.groupBy("lead").agg(blocks(F.lit(True)).alias("blocks")), "lead"))
+    is_lead = F.col("doc_id") == F.col("lead")
+    part = F.when(is_lead, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(F.pmod(hashed, F.col("blocks")).cast("int")))
+    dealt = sized.where("blocks > 1").select("lead", "doc_id", is_lead.alias("first"), F.explode(part).alias("part"))
+    near = stored(
+        dealt.join(texts, "doc_id").repartition("lead", "part").sortWithinPartitions("lead", "part", F.desc("first"))
+        .select("lead", "doc_id", "text").mapInArrow(_compare_with_lead, "a long, b long"), "near")
+
+    settled = (F.col("blocks") > 1) & (is_lead | F.col("near").isNotNull())
+    marked = sized.join(near.select(F.col("a").alias("doc_id"), F.col("b").alias("lead"), F.lit(True).alias("near")), ["lead", "doc_id"], "left").select(
+        "lead", "doc_id", "n", settled.alias("settled"))
+    # Blocks of open documents come first, then those of settled ones, which only meet the open ones.
+    counts = marked.groupBy("lead").agg(blocks(~F.col("settled")).alias("open"), blocks(F.col("settled")).alias("done")).where("open > 0")
+    own = F.when(F.col("settled"), F.col("open") + F.pmod(hashed, F.greatest("done", F.lit(1)))).otherwise(F.pmod(hashed, F.col("open"))).cast("int")
+    last = F.col("open") - 1 + F.when(F.col("settled"), 0).otherwise(F.col("done"))
+    placed = marked.join(counts, "lead").select("lead", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    together = placed.join(texts, "doc_id").select("lead", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "text")
+    rest = together.repartition("lead", "i", "j").sortWithinPartitions("lead", "i", "j").mapInArrow(_compare, "a long, b long")
+    return near.union(rest)
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """Group documents whose 5-word shingle sets have a Jaccard similarity of 0.75 or more.
 
@@ -148,8 +199,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
     Documents with equal sets count as one from the start. The others meet in buckets, one for
     each band of their signatures; all that share a bucket with its smallest document form one
-    group, and each group is compared exactly on full sets. Large groups are dealt into blocks
-    and compared block by block, so no task holds a whole group and no pairs are written out.
+    group, and each group is compared exactly on full sets. Large groups are first compared with
+    that document, and only what is left block by block, so no task holds a whole group and no
+    pairs are written out.
 
     Null, empty and blank texts have no shingles and link with nothing. A text of fewer than
     five words is one shingle. A row without doc_id is kept and has no component.
@@ -160,14 +212,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.explode("bands").alias("band"))
     leads = bands.groupBy("band").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last")).where("lead < last")
     members = frozen(bands.join(leads.select("band", "lead"), "band").groupBy("lead", "doc_id").agg(F.max("n_shingles").alias("n")))
-    # Members go into as many blocks as their shingles need; every two blocks meet in one group.
-    blocks = members.groupBy("lead").agg(F.ceil(F.sum("n") / F.lit(BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = members.join(blocks, "lead").select("lead", "doc_id", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    texts = placed.join(documents.select("doc_id", "text"), "doc_id").select(
-        "lead", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "text")
-    links = texts.repartition("lead", "i", "j").sortWithinPartitions("lead", "i", "j").mapInArrow(_compare, "a long, b long")
-    groups = connected_components(links)
+    groups = connected_components(_linked(members, documents))
     labelled = frozen(unique.join(groups, unique["rep"] == groups["node"], "left").select(
         "set_key", F.coalesce("component", "rep").alias("component_id")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))

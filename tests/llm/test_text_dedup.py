@@ -35,10 +35,21 @@ def test_near_duplicate_documents(spark):
 
 
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr("starledger.llm.superminhash.BLOCK_SHINGLES", 100)
     rows = texts(2)
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    for size, document in ((100, 0), (500, 50), (300, 300)):
+        monkeypatch.setattr("starledger.llm.superminhash.BLOCK_SHINGLES", size)
+        monkeypatch.setattr("starledger.llm.superminhash.DOCUMENT_SHINGLES", document)
+        assert {tuple(r) for r in near_duplicate_groups(documents).collect()} == brute.near_groups(rows)
+
+
+def test_documents_far_from_the_first_of_their_group_are_linked_by_others(spark, monkeypatch):
+    monkeypatch.setattr("starledger.llm.superminhash.BLOCK_SHINGLES", 600)
+    # Made up: each text has six words more than the one before, so only neighbours are similar enough.
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(words[i * 6 : i * 6 + 90])) for i in range(40)]
     found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {tuple(r) for r in found} == brute.near_groups(rows)
+    assert {tuple(r) for r in found} == brute.near_groups(rows) and {r["component_id"] for r in found} == {0}
 
 
 def test_repeated_lines(spark):
@@ -77,6 +88,13 @@ def test_lines_without_doc_id_come_first(spark):
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, want))
 
 
+def test_other_columns_may_have_any_name(spark):
+    rows = [(1, "one line of six words here", 5, "a", 0), (2, "one line of six words here\nmore", 6, "b", 0)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, cut int, Left string, _cut int")
+    found = without_repeated_lines(documents)
+    assert found.columns == documents.columns and {tuple(r) for r in found.collect()} == {rows[0], (2, "more", 6, "b", 0)}
+
+
 def test_repeated_bytes(spark):
     rows = texts(4)
     found = without_repeated_bytes(spark.createDataFrame([(i, t, "clash") for i, t in rows], SCHEMA)).collect()
