@@ -161,11 +161,15 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
 
     ranges = annuli.select("size", "pivot", "block", "low", "high", "longest")
     parts = -(-max(ranges.count(), 1) // ANNULI)
-    at = F.col("pivot") + 1
-    gap = F.greatest(F.col("low") - F.element_at("far", at), F.element_at("near", at) - F.col("high"), F.lit(0.0))
+    gap = F.greatest(F.col("low") - F.col("far"), F.col("near") - F.col("high"), F.lit(0.0))
     bound = (F.col("norm") ** 2 + F.col("longest") ** 2 - gap**2) / 2
-    pairs = blocks.drop("ids", "vectors").join(ranges, "size").withColumn("bound", bound).withColumn(
-        "part", F.pmod(F.xxhash64("block"), F.lit(parts)))
+    # One row for each block of queries and pivot, with the range of their distances.
+    around = blocks.select("size", "queries", "own", "norm", F.posexplode(F.arrays_zip("near", "far")).alias("pivot", "range")).select(
+        "size", "queries", "own", "norm", "pivot", "range.near", "range.far")
+
+    def pairs(at_pivots: DataFrame) -> DataFrame:
+        """The annuli of these pivots, with the bound on their inner products with the block."""
+        return at_pivots.join(ranges, ["size", "pivot"]).withColumn("bound", bound).withColumn("part", F.pmod(F.xxhash64("block"), F.lit(parts)))
 
     def searched(wanted: DataFrame) -> DataFrame:
         """Give each task a block of queries and its part of the wanted annuli, the best bounds first."""
@@ -180,11 +184,15 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return best.withColumn("rank", rank).where(F.col("rank") <= k)
 
-    first = searched(pairs.where(F.array_contains("own", F.col("pivot"))).withColumn("floor", F.lit(None).cast("double")))
+    first = searched(pairs(around.where(F.array_contains("own", F.col("pivot")))).withColumn("floor", F.lit(None).cast("double")))
     # The lowest k-th score of a block's queries rules out annuli for the whole block.
     kth = first.groupBy("query_id").agg(F.min(F.when(F.col("rank") == k, F.col("score"))).alias("kth"))
     members = queries.select("vec_id", "size", place.alias("chunk")).join(kth, F.col("vec_id") == F.col("query_id"), "left")
     floors = members.groupBy("size", "chunk").agg(
         F.min("vec_id").alias("queries"), F.when(F.count("kth") == F.count(F.lit(1)), F.min("kth")).cast("double").alias("floor"))
-    wanted = frozen(pairs.join(floors.select("queries", "floor"), "queries", "left").where("floor is null or bound * (1 + 1e-9) + 1 >= floor"))
+    reached = "floor is null or bound * (1 + 1e-9) + 1 >= floor"
+    # Whole pivots are ruled out first, by the range over all their annuli.
+    extents = ranges.groupBy("size", "pivot").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.max("longest").alias("longest"))
+    near = around.join(floors.select("queries", "floor"), "queries", "left").join(extents, ["size", "pivot"]).withColumn("bound", bound).where(reached)
+    wanted = frozen(pairs(near.drop("low", "high", "longest", "bound")).where(reached))
     return searched(wanted).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

@@ -38,6 +38,12 @@ def test_search(spark):
     assert sorted(tuple(r) for r in top_inner_products(df, df["vec_id"] % 50 == 0).collect()) == sorted(want)
 
 
+def test_search_over_many_small_annuli(spark, monkeypatch):
+    for name, size in (("ANNULUS", 4), ("QUERIES", 2), ("ANNULI", 3)):
+        monkeypatch.setattr(f"starledger.llm.pivot_search.{name}", size)
+    test_search(spark)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_vectors(none).collect() == []
