@@ -326,8 +326,8 @@ def sorted_runs(documents: DataFrame) -> DataFrame:
     spots = texts.select("doc_id", "text").mapInArrow(_spots, "anchor long, deal int, copies long, doc_id long, spot long")
     counted = spots.withColumn("n", F.sum("copies").over(Window.partitionBy("anchor", "deal"))).where("n > 1")
     repeated = stored(counted.select("anchor", "doc_id", "spot", ((F.col("deal") == 0) & (F.col("n") > COMMON)).alias("common")), "anchors")
-    # At most one anchor in COMMON is among these, so they fit into every task.
-    common = F.broadcast(repeated.where("common").select("anchor").distinct().withColumn("cut", F.lit(True)))
+    # They grow with the corpus, so Spark decides by their measured size whether each task gets them all.
+    common = repeated.where("common").select("anchor").distinct().withColumn("cut", F.lit(True))
     spot = F.when(F.col("cut"), F.bitwise_not("spot")).otherwise(F.col("spot"))
     by_document = repeated.join(common, "anchor", "left").groupBy("doc_id").agg(F.collect_list(spot).alias("spots"))
     parts = repeated.count() // PART + 1
