@@ -112,6 +112,19 @@ def assign_dense_keys(df: DataFrame, order_cols: list[str], key_name: str,
     return KeyedTable(keyed, running, total_bytes)
 
 
+# Rows that a task compares at a time when rows are compared in all columns.
+ROWS_TOGETHER = 50_000
+
+
+def copies_together(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out so that equal ones meet in one partition.
+
+    The number of partitions follows the number of rows, so a task that then groups whole rows
+    needs the same memory however large the table is.
+    """
+    return rows.repartition(rows.count() // ROWS_TOGETHER + 1, *rows.columns)
+
+
 def running_total(df: DataFrame, order_cols: list[str], weight_col: str, out_col: str,
                   partitions: int | None = None) -> DataFrame:
     """Add ``out_col``: the running sum of ``weight_col`` in the global order of ``order_cols``.

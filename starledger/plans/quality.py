@@ -1,7 +1,7 @@
 """Data-quality and reconciliation reports over the raw, cleaned and fact tables.
 
-Each report is one or two aggregations; grouping by many columns uses Spark's
-map-side combine, and no report gathers a group's rows in one place.
+Each report is one or two aggregations. Most use Spark's map-side combine; whole
+rows, which hardly shrink that way, are dealt out in parts of bounded size first.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starledger.functions import calendar as cal
 from starledger.functions import cleaning as cl
 from starledger.functions import measures as m
+from starledger.operators.keys import copies_together
 from starledger.operators.lookup import join_group_stats
 from starledger.plans.star import WEIGHT
 from starledger.sources.schema import SOURCE_COLUMNS
@@ -23,7 +24,7 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
     """Each distinct full-row content (all columns) that occurs at least twice, with its count."""
     cols = raw.columns
     return (
-        raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("Copies"))
+        copies_together(raw).groupBy(*cols).agg(F.count(F.lit(1)).alias("Copies"))
         .where(F.col("Copies") >= 2)
         .select(F.col("Row_ID").cast("bigint"), "Loaded_At", F.col("Copies").cast("bigint"))
     )

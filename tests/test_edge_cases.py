@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starledger.operators.keys import assign_dense_keys
 from starledger.plans import kpis, prepare, quality
-from starledger.plans.clean import clean_sales
+from starledger.plans.clean import clean_sales, dedupe_then_clean
 from starledger.plans.star import build_star, dim_date
 from starledger.sources.export import export_parse_errors, ingest_export
 from starledger.sources.schema import SOURCE_SCHEMA, SchemaError, require_source_schema
@@ -325,3 +325,17 @@ def test_edge_sales_by_ship_month(spark):
         "2014-07": (2, D("52.50"), D("10.50"), 2, 3, 1),
         None: (1, D("80.00"), None, None, None, 0),
     }
+
+
+def _sent_twice(spark):
+    """The test rows under ten sets of Row_IDs, each row loaded twice."""
+    rows = spark.createDataFrame(EDGE, SOURCE_SCHEMA).withColumn("Loaded_At", F.lit(dt.datetime(2015, 1, 1)))
+    many = rows.crossJoin(spark.range(10)).withColumn("Row_ID", F.col("Row_ID") + F.col("id") * 100).drop("id")
+    return many.union(many)
+
+
+def test_repeated_lines_are_found_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("starledger.operators.keys.ROWS_TOGETHER", 20)
+    found = quality.duplicate_lines(_sent_twice(spark)).withColumn("part", F.spark_partition_id()).collect()
+    assert sorted((r["Row_ID"], r["Copies"]) for r in found) == [(i * 100 + row[0], 2) for i in range(10) for row in EDGE]
+    assert len({r["part"] for r in found}) > 1
