@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions import calendar as cal
 from starledger.functions import cleaning as cl
+from starledger.operators.keys import copies_together
 from starledger.sources.schema import require_source_schema
 
 CLEAN_COLUMNS = (
@@ -71,4 +72,4 @@ def dropped_lines(raw: DataFrame) -> DataFrame:
 
 def dedupe_then_clean(raw: DataFrame) -> DataFrame:
     """Rows identical in every column count once; then the cleaning applies."""
-    return clean_sales(raw.dropDuplicates())
+    return clean_sales(copies_together(raw).dropDuplicates())

@@ -339,3 +339,10 @@ def test_repeated_lines_are_found_in_parts_of_bounded_size(spark, monkeypatch):
     found = quality.duplicate_lines(_sent_twice(spark)).withColumn("part", F.spark_partition_id()).collect()
     assert sorted((r["Row_ID"], r["Copies"]) for r in found) == [(i * 100 + row[0], 2) for i in range(10) for row in EDGE]
     assert len({r["part"] for r in found}) > 1
+
+
+def test_repeated_loads_are_dropped_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("starledger.operators.keys.ROWS_TOGETHER", 20)
+    found = dedupe_then_clean(_sent_twice(spark)).withColumn("part", F.spark_partition_id()).collect()
+    assert sorted(r["Row_ID"] for r in found) == [i * 100 + n for i in range(10) for n in range(1, 8)]
+    assert len({r["part"] for r in found}) > 1
