@@ -10,6 +10,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from starledger import jobs
 from starledger.operators.keys import assign_dense_keys
 from starledger.plans import kpis, prepare, quality
 from starledger.plans.clean import clean_sales, dedupe_then_clean
@@ -346,3 +347,21 @@ def test_repeated_loads_are_dropped_in_parts_of_bounded_size(spark, monkeypatch)
     found = dedupe_then_clean(_sent_twice(spark)).withColumn("part", F.spark_partition_id()).collect()
     assert sorted(r["Row_ID"] for r in found) == [i * 100 + n for i in range(10) for n in range(1, 8)]
     assert len({r["part"] for r in found}) > 1
+
+
+def test_a_slice_repeats_lines_only_for_other_regions_and_categories(spark, scratch, monkeypatch):
+    rows = []
+    for i in range(24):  # made-up lines: one product name and one city under many countries and sub-categories
+        row = list(EDGE[4])
+        row[0], row[6], row[9], row[10], row[11] = i, f"Country {i}", ("East", "West")[i % 2], ("Office", "Technology", "Furniture")[i % 3], f"Group {i}"
+        rows.append(tuple(row))
+    rows += EDGE
+    spark.createDataFrame(rows, SOURCE_SCHEMA).write.parquet(os.path.join(scratch, "retail_lines.parquet"))
+    facts, plain = [], kpis.slice_region_category_year
+    monkeypatch.setattr(kpis, "slice_region_category_year", lambda fact, *rest: facts.append(fact) or plain(fact, *rest))
+    found = jobs.slice_kpis_region_category_year(spark, scratch, 2014)
+    star = build_star(spark, clean_sales(jobs.lines(spark, scratch)))
+    want = plain(star.fact, star.dim_location, star.dim_product, 2014)
+    assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+    # Regions are East, West and Central, categories Office, Technology and Furniture.
+    assert facts[0].groupBy("Row_ID").count().agg(F.max("count")).first()[0] <= 2 * 9
