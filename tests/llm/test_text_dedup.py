@@ -4,7 +4,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
-from starledger.llm.line_dedup import without_repeated_lines
+from starledger.llm.line_dedup import possible_pairs, without_repeated_lines
 from starledger.llm.repeated_bytes import GRAM, merge_runs, read_run, sorted_runs, write_run, without_repeated_bytes
 from starledger.llm.superminhash import near_duplicate_groups
 from tests.llm import brute
@@ -72,6 +72,13 @@ def test_repeated_lines(spark):
     assert found == want
 
 
+def test_lines_with_a_changed_word_each_are_not_compared_whole(spark):
+    # Of 29 shingles, 25 must be common. A changed word makes 5 that no other line has, and they come first.
+    rows = [(1, 0, 29, 29, 5, 5), (2, 0, 29, 29, 6, 5), (3, 0, 29, 29, 4, 4), (4, 0, 29, 29, 4, 0), (4, 0, 29, 29, 5, 1), (5, 0, 40, 29, 0, 0)]
+    pairs = spark.createDataFrame(rows, "id long, other long, size int, other_size int, at int, other_at int")
+    assert sorted(r["id"] for r in possible_pairs(pairs).collect()) == [3, 4]
+
+
 def test_a_copy_with_several_blank_lines_goes(spark):
     rows = [(1, "one line of six words here"), (2, "one line of six words here\n\n \t\n\u3000\n"), (3, "\n\n"), (4, "\n\nelse\none line of six words here")]
     found = {tuple(r) for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
