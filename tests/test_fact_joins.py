@@ -34,6 +34,14 @@ def test_lines_are_repeated_after_the_last_join(spark, no_broadcasts):
     assert sorted(r[0] for r in fact.select("Row_ID").collect()) == [1, 2, 3, 4, 5, 6, 7]
 
 
+def test_product_texts_do_not_travel_to_the_customers(spark, no_broadcasts):
+    clean = clean_sales(spark.createDataFrame(EDGE, SOURCE_SCHEMA))
+    fact = fact_orders(clean, build_dimensions(clean), "full")
+    last_join = next(line for line in _plan(fact) if "Join" in line)
+    assert "Customer_Name" in last_join and "Product_Name" not in last_join
+    assert fact.count() == 7 and fact.where("Product_Key is null or Location_Key is null or Customer_Key is null").count() == 0
+
+
 def test_parts_are_written_without_a_sort(spark, scratch):
     setting = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(setting)
