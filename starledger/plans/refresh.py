@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from starledger.functions import measures as m
 from starledger.functions.cleaning import has_required_values
 from starledger.operators.keys import KeyedTable, assign_dense_keys
-from starledger.operators.lookup import lookup_key
 from starledger.plans.clean import cleaned_projection
-from starledger.plans.star import CUSTOMER_ATTRS, FACT_COLUMNS, LOCATION_ATTRS, PRODUCT_ATTRS
+from starledger.plans.star import CUSTOMER_ATTRS, FACT_COLUMNS, LOCATION_ATTRS, PRODUCT_ATTRS, Dimensions, with_full_keys
 from starledger.sources.storage import checkpoint_dir
 from starledger.sources.versions import Store, Table, Version
 
@@ -68,10 +67,8 @@ def _grown_dimension(store: Store, version: Version, name: str, clean: DataFrame
 
 
 def _facts(clean: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
-    for name, rows in dimensions.items():
-        key, attrs = DIMENSIONS[name]
-        clean = lookup_key(clean, KeyedTable(rows, None, None), attrs, key, True, ["Row_ID", "Order_Date", "Sales", "Profit"])
-    return clean.select(*FACT_COLUMNS, "Loaded_At")
+    dims = Dimensions(*[KeyedTable(dimensions[f"dim_{name}"], None, None) for name in ("customer", "product", "location")])
+    return with_full_keys(clean, dims).select(*FACT_COLUMNS, "Loaded_At")
 
 
 def _monthly(lines: DataFrame) -> DataFrame:
