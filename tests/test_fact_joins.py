@@ -6,6 +6,7 @@ import pytest
 
 from starledger.plans.clean import clean_sales
 from starledger.plans.star import build_dimensions, fact_orders
+from starledger.plans.views import VIEWS
 from starledger.sources.schema import SOURCE_SCHEMA
 from starledger.sources.storage import materialize
 from tests.test_edge_cases import EDGE
@@ -55,3 +56,8 @@ def test_parts_are_written_without_a_sort(spark, scratch):
         type(rows.write).parquet = plain
     assert int(seen[0]) > 0 and spark.conf.get(setting) == before
     assert spark.read.parquet(os.path.join(scratch, "parts")).groupBy("part").count().count() == 3
+
+
+def test_views_sum_facts_up_before_they_join():
+    for _, statement in VIEWS.values():
+        assert "FROM fact_orders JOIN" not in statement
